@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tidewater.operators import incremental as inc
 from tidewater.plans.gold import DEMOGRAPHIC_DIMS, GEOGRAPHY_DIMS
 from tidewater.plans.jobs import parsed_records
+from tidewater.streaming import epochs
+from tidewater.session import work_path
 from tidewater.sources.tables import BATCH_OFFSETS, DEMOGRAPHIC_STATE, GEOGRAPHY_STATE, read_table
 
 STATE_TABLES = {"demographic": (DEMOGRAPHIC_STATE, DEMOGRAPHIC_DIMS), "geography": (GEOGRAPHY_STATE, GEOGRAPHY_DIMS)}
@@ -134,12 +136,24 @@ def count_changes(spark: SparkSession, folder: str, batch_id: int | None = None)
     return inc.count_changes(accepted_updates(spark, folder, batch_id), DEMOGRAPHIC_DIMS)
 
 
-def merge_counts(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
-    """The stored state's counter table with one batch's changes merged in."""
+def _write_once(df: DataFrame, root: str, part: str, batch_id: int) -> DataFrame:
+    """Write one batch's output unless a complete one exists, so a retried batch applies once."""
+    spark = df.sparkSession
+    if not epochs.is_complete(spark, root, part, batch_id):
+        epochs.write_epoch(df, root, part, batch_id)
+    return epochs.read_epoch(spark, root, part, batch_id)
+
+
+def merge_counts(spark: SparkSession, folder: str, batch_id: int | None = None, root: str | None = None) -> DataFrame:
+    """The stored state's counter table with one batch's changes merged in, written once per batch."""
+    b = first_batch_id(spark, folder) if batch_id is None else batch_id
     counts = inc.recount(stored_state(spark, folder, "demographic"), DEMOGRAPHIC_DIMS)
-    return inc.merge_counts(counts, count_changes(spark, folder, batch_id), DEMOGRAPHIC_DIMS)
+    merged = inc.merge_counts(counts, count_changes(spark, folder, b), DEMOGRAPHIC_DIMS)
+    return _write_once(merged, root or work_path(spark, "gold_demographics"), "counts", b)
 
 
-def upsert_state(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
-    """The stored demographic state after upserting one batch's accepted versions."""
-    return inc.upsert_state(stored_state(spark, folder, "demographic"), accepted_updates(spark, folder, batch_id), DEMOGRAPHIC_DIMS)
+def upsert_state(spark: SparkSession, folder: str, batch_id: int | None = None, root: str | None = None) -> DataFrame:
+    """The stored demographic state after upserting one batch's accepted versions, written once per batch."""
+    b = first_batch_id(spark, folder) if batch_id is None else batch_id
+    state = inc.upsert_state(stored_state(spark, folder, "demographic"), accepted_updates(spark, folder, b), DEMOGRAPHIC_DIMS)
+    return _write_once(state, root or work_path(spark, "gold_demographic_state"), "state", b)

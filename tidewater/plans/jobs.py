@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.operators import components, shape
 from tidewater.operators.parse import parse_records, silver_table
-from tidewater.plans import gold
-from tidewater.sources.tables import BATCH_OFFSETS, TOPIC_MESSAGES, read_table
+from tidewater.plans import audit, gold, history, pipeline, reports, topic_checks
+from tidewater.session import work_path
+from tidewater.sources import responses
+from tidewater.sources.tables import API_RESPONSES, BATCH_OFFSETS, TOPIC_MESSAGES, read_table
 
 
 def parsed_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +50,272 @@ def demographics(spark: SparkSession, folder: str) -> DataFrame:
 def geography(spark: SparkSession, folder: str) -> DataFrame:
     """Current customers counted by country, state and city."""
     return gold.geography(current_customers(spark, folder))
+
+
+# --- stored views --------------------------------------------------------------------------
+
+
+def refresh_view(df: DataFrame, path: str) -> DataFrame:
+    """Replace the stored view at ``path`` with ``df`` and return the stored rows."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def current_customers_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the stored current-customer table and return it."""
+    return refresh_view(current_customers(spark, folder), work_path(spark, "gold_customers"))
+
+
+def profile_quality_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the stored profile-quality table (from the stored customers) and return it."""
+    customers = current_customers_view(spark, folder)
+    return refresh_view(gold.profile_quality(customers), work_path(spark, "gold_data_quality"))
+
+
+def processing_latency_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the stored latency table (from the stored customers) and return it."""
+    customers = current_customers_view(spark, folder)
+    return refresh_view(gold.processing_latency(customers), work_path(spark, "gold_pipeline_metrics"))
+
+
+# --- topic and offset-log checks -----------------------------------------------------------
+
+
+def _topic(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, TOPIC_MESSAGES)
+
+
+def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing offsets in each partition of the topic."""
+    return topic_checks.offset_gaps(_topic(spark, folder))
+
+
+def duplicate_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records read more than once."""
+    return topic_checks.duplicate_offsets(_topic(spark, folder))
+
+
+def batch_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the offset log covers every topic record exactly once."""
+    return topic_checks.batch_coverage(_topic(spark, folder), read_table(spark, folder, BATCH_OFFSETS))
+
+
+def batch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch volume, validity, distinct customers and clock."""
+    return topic_checks.batch_summary(_topic(spark, folder), read_table(spark, folder, BATCH_OFFSETS))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Records more than an hour behind earlier records of their partition."""
+    return topic_checks.late_arrivals(_topic(spark, folder))
+
+
+def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records the producer published more than once at different offsets."""
+    return topic_checks.redelivered_records(_topic(spark, folder))
+
+
+def message_size_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload size statistics per topic partition."""
+    return topic_checks.message_size_stats(_topic(spark, folder))
+
+
+def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine of records failing validation, with the reason, stored as a table."""
+    return refresh_view(topic_checks.rejected_messages(_topic(spark, folder)), work_path(spark, "users_quarantine"))
+
+
+def undeclared_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload members outside the declared record schema."""
+    return shape.undeclared_fields(_topic(spark, folder))
+
+
+def mistyped_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared fields present in valid records but lost to a type mismatch."""
+    return shape.mistyped_fields(_topic(spark, folder))
+
+
+# --- API responses -------------------------------------------------------------------------
+
+
+def _responses(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, API_RESPONSES)
+
+
+def unwrap_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """First customer record of each fetched response."""
+    return responses.unwrap_responses(_responses(spark, folder))
+
+
+def publish_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each distinct response's record to the topic (a Parquet topic export offline) and return the messages."""
+    path = work_path(spark, "users_created")
+    responses.write_to_topic(responses.publish_records(_responses(spark, folder)), fmt="parquet", path=path)
+    return spark.read.parquet(path)
+
+
+def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses that yielded a record and those that failed."""
+    return responses.ingest_counts(_responses(spark, folder))
+
+
+def response_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses by HTTP status, with how many yielded a record."""
+    return responses.response_errors(_responses(spark, folder))
+
+
+# --- reports -------------------------------------------------------------------------------
+
+
+def invalid_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Current customers with missing, unreadable or out-of-range coordinates."""
+    return reports.invalid_coordinates(current_customers(spark, folder))
+
+
+def field_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and empty counts for every current-customer column."""
+    return reports.field_completeness(current_customers(spark, folder))
+
+
+def quality_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current customers per quality label."""
+    return reports.quality_label_counts(profile_quality(spark, folder))
+
+
+def age_group_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current customers per age group, with those without an age."""
+    return reports.age_group_counts(current_customers(spark, folder))
+
+
+def value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw value frequencies of low-cardinality customer fields."""
+    return reports.value_frequencies(current_customers(spark, folder))
+
+
+def registration_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current customers by registration year and quality label."""
+    customers = current_customers(spark, folder)
+    return reports.registration_year_counts(customers, gold.profile_quality(customers))
+
+
+def top_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten places with most current customers."""
+    return reports.top_cities(geography(spark, folder))
+
+
+def hot_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty customers with most parsed records."""
+    return reports.hot_users(parsed_records(spark, folder))
+
+
+def new_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers first seen per UTC day."""
+    return reports.new_customers_daily(parsed_records(spark, folder))
+
+
+def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per UTC day and overall."""
+    return reports.approx_distinct_users(parsed_records(spark, folder))
+
+
+def latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate latency percentiles over current customers."""
+    return reports.latency_percentiles(processing_latency(spark, folder))
+
+
+def latency_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-record latency per hour of ingest time."""
+    return reports.latency_by_hour(parsed_records(spark, folder))
+
+
+def batch_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch latency of the records it parsed."""
+    return reports.batch_latency(parsed_records(spark, folder))
+
+
+def key_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer keys that are empty, padded or not lower-case UUIDs."""
+    return reports.key_anomalies(parsed_records(spark, folder))
+
+
+def snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The current-customer table as of 2026-03-16 00:00 UTC of ingest time."""
+    return reports.snapshot_as_of(parsed_records(spark, folder))
+
+
+def demographics_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Demographic counts as of 2026-03-16 00:00 UTC of ingest time."""
+    return gold.demographics(snapshot_as_of(spark, folder))
+
+
+def customers_sharing_email(spark: SparkSession, folder: str) -> DataFrame:
+    """Current customers sharing an email once case and surrounding spaces are ignored."""
+    return reports.customers_sharing_email(current_customers(spark, folder))
+
+
+def shared_contact_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers linked through shared email addresses or phone numbers, as components."""
+    work = work_path(spark, "contact_components")
+    customers = refresh_view(current_customers(spark, folder), f"{work}/customers")
+    return components.shared_contact_components(customers, work)
+
+
+# --- history -------------------------------------------------------------------------------
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-2 history of every customer, written as a table."""
+    return refresh_view(history.customer_history(parsed_records(spark, folder)), work_path(spark, "customer_history"))
+
+
+def field_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Field-level changes between consecutive versions."""
+    return history.field_changes(parsed_records(spark, folder))
+
+
+def customer_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose place changed between consecutive versions."""
+    return history.customer_moves(parsed_records(spark, folder))
+
+
+def version_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of versions per customer."""
+    return history.version_counts(parsed_records(spark, folder))
+
+
+# --- audits over the stored tables ---------------------------------------------------------
+
+
+def stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Refresh the nine stored tables below a fresh work folder."""
+    return pipeline.refresh_tables(spark, folder, work_path(spark, "tables"))
+
+
+def audit_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and freshness of the nine stored tables."""
+    return audit.audit_tables(stored_tables(spark, folder))
+
+
+def audit_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with more than one silver row."""
+    return audit.audit_duplicate_keys(stored_tables(spark, folder))
+
+
+def audit_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Records without a customer key, after and before validation."""
+    return audit.audit_null_keys(stored_tables(spark, folder))
+
+
+def audit_negative_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative latencies after and before clamping."""
+    return audit.audit_negative_latency(stored_tables(spark, folder))
+
+
+def audit_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven stored table row counts side by side."""
+    return audit.audit_reconciliation(stored_tables(spark, folder))
+
+
+def audit_invariants(spark: SparkSession, folder: str) -> DataFrame:
+    """Invariants of the drained stored tables."""
+    return audit.audit_invariants(stored_tables(spark, folder))

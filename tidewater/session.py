@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a private
+        # temporary folder is as shared as it gets.
+        local = tempfile.mkdtemp(prefix="tidewater-")
+        spark.sparkContext.setCheckpointDir(local)
+        return str(spark.sparkContext._jsc.sc().getCheckpointDir().get())
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )

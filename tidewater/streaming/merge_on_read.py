@@ -1,0 +1,133 @@
+"""Streaming sinks whose tables grow by appended batch folders.
+
+Both sinks write one folder per micro-batch and never rewrite earlier ones, so
+the work per batch follows the batch, not the table.  Readers combine the
+complete folders.  As in :mod:`tidewater.streaming.epochs`, a batch is
+complete once its last part is written, and a retried batch is recomputed from
+the complete batches before it.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidewater.functions.columns import utc_hour_start
+from tidewater.operators.latest import latest_per_key
+from tidewater.operators.parse import decoded_records, is_valid
+from tidewater.streaming import epochs
+from tidewater.streaming.sources import TOPIC_SCHEMA
+
+TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
+IDENTITY = ["key", "_digest", "_len", "timestamp"]
+
+
+def _union_epochs(spark: SparkSession, root: str, part: str, ids: list[int]) -> DataFrame | None:
+    if not ids:
+        return None
+    return reduce(DataFrame.unionByName, [epochs.read_epoch(spark, root, part, e) for e in ids])
+
+
+def _with_identity(df: DataFrame) -> DataFrame:
+    return df.withColumn("_digest", F.sha2(F.col("value"), 256)).withColumn("_len", F.length("value"))
+
+
+class DedupeSink:
+    """Keep one copy per published record (key, value, timestamp; NULLs equal): the least partition, then offset.
+
+    A batch appends the copies that are new or beat the stored copy, and
+    records the stored copies they replace, so the table does not depend on
+    batch boundaries or arrival order.
+    """
+
+    ROWS, DROPPED = "rows", "dropped"
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def table(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        ids = [e for e in epochs.complete_epochs(spark, self.root, self.ROWS) if before is None or e < before]
+        rows = _union_epochs(spark, self.root, self.ROWS, ids)
+        if rows is None:
+            return None
+        dropped_ids = [e for e in ids if epochs.is_complete(spark, self.root, self.DROPPED, e)]
+        dropped = _union_epochs(spark, self.root, self.DROPPED, dropped_ids)
+        if dropped is not None:
+            cond = [rows["partition"] == dropped["partition"], rows["offset"] == dropped["offset"]]
+            cond += [rows[c].eqNullSafe(dropped[c]) for c in IDENTITY]
+            rows = rows.join(dropped, cond, "left_anti")
+        return rows
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        if epochs.is_complete(spark, self.root, self.ROWS, epoch_id) or batch.isEmpty():
+            return
+        best = latest_per_key(_with_identity(batch.select(*TOPIC_COLUMNS)), IDENTITY, [F.col("partition").asc(), F.col("offset").asc()])
+        stored = self.table(spark, before=epoch_id)
+        if stored is None:
+            epochs.write_epoch(spark.createDataFrame([], best.select(*IDENTITY, "partition", "offset").schema), self.root, self.DROPPED, epoch_id)
+            epochs.write_epoch(best, self.root, self.ROWS, epoch_id)
+            return
+        s = stored.select(*[F.col(c).alias(f"_s{c}") for c in IDENTITY], F.col("partition").alias("_sp"), F.col("offset").alias("_so"))
+        j = best.join(s, [best[c].eqNullSafe(s[f"_s{c}"]) for c in IDENTITY], "left")
+        better = F.struct("partition", "offset") < F.struct(F.col("_sp").alias("partition"), F.col("_so").alias("offset"))
+        keep = j.where(F.col("_sp").isNull() | better)
+        dropped = keep.where(F.col("_sp").isNotNull()).select(*[F.col(f"_s{c}").alias(c) for c in IDENTITY], F.col("_sp").alias("partition"), F.col("_so").alias("offset"))
+        epochs.write_epoch(dropped, self.root, self.DROPPED, epoch_id)
+        epochs.write_epoch(keep.select(*best.columns), self.root, self.ROWS, epoch_id)
+
+
+def deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    rows = DedupeSink(root).table(spark)
+    if rows is None:
+        return spark.createDataFrame([], TOPIC_SCHEMA)
+    return rows.select(*TOPIC_COLUMNS)
+
+
+class WindowCountSink:
+    """Records per one-hour window of record time, valid records, and distinct customers among valid ones.
+
+    Late rows update their window whenever they arrive; nothing is dropped.
+    Per batch the sink appends the window deltas and the (window, customer)
+    pairs seen for the first time, so distinct counts stay exact without
+    keeping rows.
+    """
+
+    DELTAS, PAIRS = "deltas", "pairs"
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        if epochs.is_complete(spark, self.root, self.DELTAS, epoch_id) or batch.isEmpty():
+            return
+        d = decoded_records(batch, ["timestamp"]).select(
+            utc_hour_start("timestamp").alias("window_start"),
+            is_valid(F.col("_p"), F.col("_obj")).alias("_valid"),
+            F.col("_p.login.uuid").alias("user_id"),
+        ).persist()
+        try:
+            pairs = d.where("_valid").select("window_start", "user_id").distinct()
+            done = epochs.complete_epochs(spark, self.root, self.DELTAS)
+            seen = _union_epochs(spark, self.root, self.PAIRS, [e for e in done if e < epoch_id])
+            new_pairs = pairs if seen is None else pairs.join(seen, ["window_start", "user_id"], "left_anti")
+            epochs.write_epoch(new_pairs, self.root, self.PAIRS, epoch_id)
+            new_pairs = epochs.read_epoch(spark, self.root, self.PAIRS, epoch_id)
+            counts = d.groupBy("window_start").agg(F.count(F.lit(1)).alias("records"), F.count_if("_valid").cast("bigint").alias("valid_records"))
+            users = new_pairs.groupBy("window_start").agg(F.count(F.lit(1)).alias("users"))
+            delta = counts.join(users, "window_start", "left").select(
+                "window_start", "records", "valid_records", F.coalesce("users", F.lit(0)).cast("bigint").alias("users")
+            )
+            epochs.write_epoch(delta, self.root, self.DELTAS, epoch_id)
+        finally:
+            d.unpersist()
+
+
+def window_counts(spark: SparkSession, root: str) -> DataFrame:
+    ids = epochs.complete_epochs(spark, root, WindowCountSink.DELTAS)
+    deltas = _union_epochs(spark, root, WindowCountSink.DELTAS, ids)
+    g = deltas.groupBy("window_start").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("records", "valid_records", "users")])
+    return g.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "records", "valid_records", "users")
