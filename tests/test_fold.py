@@ -73,7 +73,7 @@ def test_hand_worked_micro_batches(spark):
     rows = inc.demographic_rows(rows)
     empty = spark.createDataFrame([], "user_id string, gender string, age_group string, nationality string, injection_timestamp timestamp")
     folded = inc.fold_batches(inc.newest_per_batch(rows, DEMO), empty, DEMO, chunk_batches=2)
-    state = inc.final_state(folded, empty, DEMO)
+    state = inc.fold_final(rows, empty, DEMO)[1]
     counts = Counter(tuple(r) for r in inc.recount(state, DEMO).collect())
     assert counts == Counter([(None, "26-35", "FR", 1), ("female", "26-35", "US", 2), ("male", "18-25", "GB", 1)])
     by_user = {r.user_id: r for r in state.collect()}

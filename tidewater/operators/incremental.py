@@ -131,13 +131,43 @@ def recount(state: DataFrame, dims: list[str]) -> DataFrame:
     return state.groupBy(*dims).agg(F.count(F.lit(1)).alias("customer_count"))
 
 
+def newest_over_batches(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per user: the version a one-by-one fold of the batches would leave in state.
+
+    That is the greatest ``injection_timestamp``; on a tie across batches the
+    earliest batch (later equal versions are not strictly newer), and within a
+    batch the greater offset, then partition.
+    """
+    keep = ["user_id", "batch_id", *columns, "injection_timestamp", "offset", "partition"]
+    r = rows.where(F.col("batch_id").isNotNull()).select(*dict.fromkeys(keep))
+    order = [
+        F.col("injection_timestamp").desc_nulls_last(),
+        F.col("batch_id").asc(),
+        F.col("offset").desc_nulls_last(),
+        F.col("partition").desc_nulls_last(),
+    ]
+    return latest_per_key(r, ["user_id"], order)
+
+
+def fold_final(rows: DataFrame, state: DataFrame, dims: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Apply all batches of ``rows`` to ``state`` at once: ``(accepted updates, new state)``.
+
+    The stored version time only grows, so folding the batches one by one
+    ends with each user's overall newest version when that is strictly newer
+    than the stored one; this is one accept step with that version as the
+    candidate, followed by the usual upsert.
+    """
+    accepted = accept_updates(newest_over_batches(rows, dims), state, dims)
+    return accepted, upsert_state(state, accepted, dims)
+
+
 def fold_batches(
     newest: DataFrame,
     state: DataFrame,
     dims: list[str],
     chunk_batches: int = DEFAULT_BATCH_CHUNK,
 ) -> DataFrame:
-    """Fold ordered batches into state: annotate every ``(user_id, batch_id)`` newest row.
+    """Annotate every ``(user_id, batch_id)`` newest row with what the one-by-one fold does to it.
 
     ``newest`` comes from :func:`newest_per_batch`; ``state`` holds
     ``user_id``, the dims and ``injection_timestamp``.  Output columns:
@@ -145,10 +175,16 @@ def fold_batches(
     ``state_timestamp`` (stored version time before this batch),
     ``accepted``, ``is_new`` (user unknown before this batch) and ``old_*``
     dims (the group the user leaves, for accepted rows of known users).
+
+    One prefix scan carries the maximum of ``(version time, -batch_id,
+    group)`` over earlier batches: its time is the stored version time unless
+    the initial state is newer, and its group is the group of the last
+    accepted row, because accepted rows are exactly the strict running maxima.
     """
     chunk = F.floor(F.col("batch_id") / F.lit(chunk_batches))
     n = newest.select("user_id", "batch_id", *dims, "injection_timestamp")
-    scanned = prefix_scan(n, ["user_id"], [F.col("batch_id")], chunk, {"_prev_max": ("max", F.col("injection_timestamp"))})
+    best = F.struct(F.col("injection_timestamp").alias("ts"), (-F.col("batch_id")).alias("nb"), _group(dims).alias("g"))
+    scanned = prefix_scan(n, ["user_id"], [F.col("batch_id")], chunk, {"_pm": ("max", best)})
     init = state.select(
         F.col("user_id").alias("_s_user"),
         _group(dims).alias("_init_group"),
@@ -156,46 +192,21 @@ def fold_batches(
         F.lit(True).alias("_init_present"),
     )
     j = scanned.join(init, scanned["user_id"] == init["_s_user"], "left").drop("_s_user")
-    state_ts = F.greatest(F.col("_init_ts"), F.col("_prev_max"))
-    judged = j.withColumn("state_timestamp", state_ts).withColumn(
-        "accepted", F.col("state_timestamp").isNull() | (F.col("injection_timestamp") > F.col("state_timestamp"))
-    )
-    acc = judged.where("accepted")
-    prev = prefix_scan(
-        acc,
-        ["user_id"],
-        [F.col("batch_id")],
-        chunk,
-        {"_prev_acc": ("max", F.struct(F.col("batch_id"), _group(dims).alias("g")))},
-    )
-    prev = prev.select(
-        "user_id",
-        "batch_id",
-        F.when(F.col("_prev_acc").isNotNull(), F.col("_prev_acc.g")).otherwise(F.col("_init_group")).alias("_old"),
-        (F.col("_prev_acc").isNull() & F.col("_init_present").isNull()).alias("is_new"),
-    )
-    out = judged.join(prev, ["user_id", "batch_id"], "left")
-    return out.select(
+    pm_ts, init_ts = F.col("_pm.ts"), F.col("_init_ts")
+    earlier_won = F.col("_pm").isNotNull() & (init_ts.isNull() | (pm_ts > init_ts))
+    state_ts = F.greatest(init_ts, pm_ts)
+    old = F.when(earlier_won, F.col("_pm.g")).otherwise(F.col("_init_group"))
+    out = j.select(
         "user_id",
         "batch_id",
         *dims,
         "injection_timestamp",
-        "state_timestamp",
-        "accepted",
-        F.coalesce(F.col("is_new"), F.lit(False)).alias("is_new"),
-        *[F.col("_old").getField(d).alias(f"old_{d}") for d in dims],
-    )
-
-
-def final_state(folded: DataFrame, state: DataFrame, dims: list[str]) -> DataFrame:
-    """Per-user state after all folded batches: the last accepted row, else the stored row."""
-    acc = folded.where("accepted")
-    last = acc.groupBy("user_id").agg(
-        F.max(F.struct(F.col("batch_id"), _group(dims).alias("g"), F.col("injection_timestamp").alias("ts"))).alias("_l")
+        state_ts.alias("state_timestamp"),
+        (state_ts.isNull() | (F.col("injection_timestamp") > state_ts)).alias("accepted"),
+        (F.col("_pm").isNull() & F.col("_init_present").isNull()).alias("is_new"),
+        old.alias("_old"),
     )
-    last = last.select("user_id", *[F.col("_l.g").getField(d).alias(d) for d in dims], F.col("_l.ts").alias("injection_timestamp"))
-    kept = state.select("user_id", *dims, "injection_timestamp").join(last.select("user_id"), "user_id", "left_anti")
-    return kept.unionByName(last)
+    return out.select(*[c for c in out.columns if c != "_old"], *[F.col("_old").getField(d).alias(f"old_{d}") for d in dims])
 
 
 def folded_changes(folded: DataFrame, dims: list[str]) -> DataFrame:
@@ -217,7 +228,7 @@ def changelog(changes: DataFrame, initial_counts: DataFrame, dims: list[str], ch
     group is spread over many tasks, plus the group's initial count.
     """
     chunk = F.floor(F.col("batch_id") / F.lit(chunk_batches))
-    run = prefix_scan(changes, dims, [F.col("batch_id")], chunk, {"_before": ("sum", F.col("delta"))})
+    run = prefix_scan(changes, dims, [F.col("batch_id")], chunk, {"_before": ("sum", F.col("delta"))}, null_safe=True)
     init = initial_counts.select(*[F.col(d).alias(f"_i_{d}") for d in dims], F.col("customer_count").alias("_init"))
     cond = [run[d].eqNullSafe(init[f"_i_{d}"]) for d in dims]
     j = run.join(init, cond, "left")

@@ -36,6 +36,7 @@ def prefix_scan(
     chunk: Column,
     aggs: dict[str, tuple[str, Column]],
     following: bool = False,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Add one column per entry of ``aggs``: the aggregate over earlier rows of the key.
 
@@ -65,7 +66,8 @@ def prefix_scan(
         F.col("_chunk").alias("_k_chunk"),
         *[_agg(aggs[n][0], F.col(f"_t_{n}")).over(w_chunk).alias(f"_p_{n}") for n in names],
     )
-    cond = [d[k].eqNullSafe(earlier[f"_k_{k}"]) for k in keys] + [d["_chunk"] == earlier["_k_chunk"]]
+    match = (lambda a, b: a.eqNullSafe(b)) if null_safe else (lambda a, b: a == b)
+    cond = [match(d[k], earlier[f"_k_{k}"]) for k in keys] + [d["_chunk"] == earlier["_k_chunk"]]
     j = d.join(earlier, cond, "left")
     out = j
     for n in names:

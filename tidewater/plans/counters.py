@@ -42,7 +42,7 @@ def folded(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
 def state_final(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     dims = STATE_TABLES[kind][1]
-    return inc.final_state(folded(spark, folder, kind), stored_state(spark, folder, kind), dims)
+    return inc.fold_final(counter_rows(spark, folder, kind), stored_state(spark, folder, kind), dims)[1]
 
 
 def demographic_state_final(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,8 +50,7 @@ def refresh_tables(spark: SparkSession, folder: str, out: str) -> dict[str, Data
     for kind, table, dims in (("demographic", DEMOGRAPHIC_STATE, gold.DEMOGRAPHIC_DIMS), ("geography", GEOGRAPHY_STATE, gold.GEOGRAPHY_DIMS)):
         rows = inc.demographic_rows(silver) if kind == "demographic" else silver
         initial = read_table(spark, folder, table).select("user_id", *dims, "injection_timestamp")
-        folded = inc.fold_batches(inc.newest_per_batch(rows, dims), initial, dims)
-        state = store(inc.final_state(folded, initial, dims), f"{out}/gold_{kind}_state")
+        state = store(inc.fold_final(rows, initial, dims)[1], f"{out}/gold_{kind}_state")
         t[f"gold_{kind}_state"] = state
         counts_name = "gold_demographics" if kind == "demographic" else "gold_geography"
         t[counts_name] = store(inc.recount(state, dims), f"{out}/{counts_name}")

@@ -65,19 +65,16 @@ class CounterSink:
         rows = self.derive(batch) if self.derive else batch
         rows = rows.withColumn("batch_id", F.coalesce(F.col("batch_id"), F.lit(epoch_id).cast("bigint")))
         state, counts = self.previous(spark, epoch_id)
-        rows = rows.persist()
+        accepted, new_state = inc.fold_final(rows, state, self.dims)
+        accepted = accepted.persist()
         try:
-            newest = inc.newest_per_batch(rows, self.dims)
-            folded = inc.fold_batches(newest, state, self.dims).persist()
-            new_state = inc.final_state(folded, state, self.dims)
             epochs.write_epoch(new_state, self.root, STATE, epoch_id)
             self.after_state_write(epoch_id)
             if self.counted:
-                net = inc.folded_changes(folded, self.dims).groupBy(*self.dims).agg(F.sum("delta").alias("delta"))
-                epochs.write_epoch(inc.merge_counts(counts, net, self.dims), self.root, COUNTS, epoch_id)
-            folded.unpersist()
+                changes = inc.count_changes(accepted, self.dims)
+                epochs.write_epoch(inc.merge_counts(counts, changes, self.dims), self.root, COUNTS, epoch_id)
         finally:
-            rows.unpersist()
+            accepted.unpersist()
 
 
 def latest(spark: SparkSession, root: str, part: str, fallback: DataFrame | None = None) -> DataFrame:
