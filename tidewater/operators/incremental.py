@@ -126,6 +126,13 @@ def upsert_state(state: DataFrame, accepted: DataFrame, dims: list[str]) -> Data
     return kept.unionByName(rows)
 
 
+# The demographic counter rebuilt from the stored per-user state.
+RECOUNT_STATE_SQL = """
+SELECT gender, age_group, nationality, count(*) AS customer_count
+FROM demographic_state GROUP BY gender, age_group, nationality
+"""
+
+
 def recount(state: DataFrame, dims: list[str]) -> DataFrame:
     """Counter table rebuilt from per-user state."""
     return state.groupBy(*dims).agg(F.count(F.lit(1)).alias("customer_count"))

@@ -23,6 +23,15 @@ def _offset_chunk():
     return F.expr(f"offset div {OFFSET_CHUNK}")
 
 
+# Runs of absent offsets between each partition's least and greatest offset.
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages),
+p AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM o)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM p WHERE "offset" - prev > 1
+"""
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Maximal runs of absent offsets between each partition's least and greatest offset."""
     offsets = messages.select("topic", "partition", "offset").distinct()
@@ -58,6 +67,29 @@ def duplicate_offsets(messages: DataFrame) -> DataFrame:
     )
 
 
+# Offsets per topic partition that no offset-log range covers, or several do.
+BATCH_COVERAGE_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages),
+h AS (
+  SELECT o.topic, o."partition", o."offset", count(b.batch_id) AS n
+  FROM o LEFT JOIN batch_offsets b
+    ON b.topic = o.topic AND b."partition" = o."partition" AND o."offset" >= b.start_offset AND o."offset" < b.end_offset
+  GROUP BY ALL
+),
+per AS (
+  SELECT topic, "partition", count(*) AS records, count(*) FILTER (WHERE n = 0) AS uncovered,
+         count(*) FILTER (WHERE n > 1) AS multiply_covered
+  FROM h GROUP BY ALL
+),
+nb AS (
+  SELECT topic, "partition", count(DISTINCT batch_id) AS batches
+  FROM batch_offsets WHERE end_offset > start_offset GROUP BY ALL
+)
+SELECT per.topic, per."partition", records, uncovered, multiply_covered, coalesce(batches, 0) AS batches
+FROM per LEFT JOIN nb ON nb.topic = per.topic AND nb."partition" = per."partition"
+"""
+
+
 def batch_coverage(messages: DataFrame, offsets_log: DataFrame) -> DataFrame:
     """Per topic partition: distinct offsets, those in no log range, those in several, and batches touching it."""
     offsets = messages.select("topic", "partition", "offset").distinct()
@@ -106,6 +138,20 @@ def batch_summary(messages: DataFrame, offsets_log: DataFrame) -> DataFrame:
     )
 
 
+# Records more than an hour behind the greatest timestamp at lower offsets of their partition.
+LATE_ARRIVALS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages),
+s AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead
+  FROM r
+)
+SELECT topic, "partition", "offset", "timestamp",
+       CAST(floor((epoch_us(ahead) - epoch_us("timestamp")) / 1000000) AS BIGINT) AS lateness_seconds
+FROM s WHERE floor((epoch_us(ahead) - epoch_us("timestamp")) / 1000000) > 3600
+"""
+
+
 def late_arrivals(messages: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
     """Records whose timestamp trails the greatest timestamp at lower offsets of the partition by more than L seconds."""
     recs = messages.select("topic", "partition", "offset", "timestamp").distinct()
@@ -115,6 +161,17 @@ def late_arrivals(messages: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_
     return out.where(F.col("lateness_seconds") > lateness_seconds).select("topic", "partition", "offset", "timestamp", "lateness_seconds")
 
 
+# Records published at two or more distinct offsets with equal key, value and timestamp.
+REDELIVERED_RECORDS_SQL = """
+WITH d AS (SELECT DISTINCT key, value, "timestamp", "partition", "offset" FROM topic_messages WHERE value IS NOT NULL),
+g AS (
+  SELECT min(("partition", "offset")) AS first, count(*) AS copies
+  FROM d GROUP BY key, value, "timestamp"
+)
+SELECT first[1] AS first_partition, first[2] AS first_offset, copies FROM g WHERE copies >= 2
+"""
+
+
 def redelivered_records(messages: DataFrame) -> DataFrame:
     """Records published more than once: equal key, value and timestamp at two or more distinct offsets.
 
