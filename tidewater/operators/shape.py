@@ -60,6 +60,13 @@ def valid_with_maps(messages: DataFrame) -> DataFrame:
     return _maps_for(decoded.where(is_valid(F.col("_p"), F.col("_obj"))))
 
 
+def _prefixer(prefix: str):
+    def add(k: Column) -> Column:
+        return F.concat(F.lit(prefix), k)
+
+    return add
+
+
 def undeclared_fields(messages: DataFrame) -> DataFrame:
     """Dotted paths of members present in a declared object but not declared, with the rows holding them."""
     d = valid_with_maps(messages)
@@ -68,7 +75,7 @@ def undeclared_fields(messages: DataFrame) -> DataFrame:
         declared = F.array(*[F.lit(f.name) for f in struct.fields])
         keys = F.array_except(F.map_keys(F.col(_map_col(path))), declared)
         prefix = f"{path}." if path else ""
-        found.append(F.transform(keys, lambda k, p=prefix: F.concat(F.lit(p), k)))
+        found.append(F.transform(keys, _prefixer(prefix)))
     paths = d.select(F.explode(F.array_distinct(F.flatten(F.array(*[F.coalesce(f, F.array().cast("array<string>")) for f in found])))).alias("field_path"))
     return paths.groupBy("field_path").agg(F.count(F.lit(1)).alias("records"))
 
