@@ -96,11 +96,12 @@ def count_changes(accepted: DataFrame, dims: list[str], extra_keys: list[str] |
     ``extra_keys`` (such as ``batch_id``) are carried into the grouping.
     """
     keys = extra_keys or []
-    plus = accepted.select(*keys, *[F.col(f"new_{d}").alias(d) for d in dims], F.lit(1).cast("bigint").alias("delta"))
-    minus = accepted.where(~F.col("is_new")).select(
-        *keys, *[F.col(f"old_{d}").alias(d) for d in dims], F.lit(-1).cast("bigint").alias("delta")
-    )
-    net = plus.unionByName(minus).groupBy(*keys, *dims).agg(F.sum("delta").alias("delta"))
+    plus = F.struct(*[F.col(f"new_{d}").alias(d) for d in dims], F.lit(1).cast("bigint").alias("delta"))
+    minus = F.struct(*[F.col(f"old_{d}").alias(d) for d in dims], F.lit(-1).cast("bigint").alias("delta"))
+    # One pass: each accepted row emits its +1 and, for a known user, its -1.
+    signed = F.when(F.col("is_new"), F.array(plus)).otherwise(F.array(plus, minus))
+    rows = accepted.select(*keys, F.explode(signed).alias("_c")).select(*keys, *[F.col(f"_c.{d}").alias(d) for d in dims], "_c.delta")
+    net = rows.groupBy(*keys, *dims).agg(F.sum("delta").alias("delta"))
     return net.where(F.col("delta") != 0)
 
 

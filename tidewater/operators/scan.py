@@ -49,9 +49,12 @@ def prefix_scan(
     earlier (later) row get NULL, or 0 for ``sum``.
     """
     names = list(aggs)
-    d = df.withColumn("_chunk", chunk)
+    base = df.withColumn("_chunk", chunk)
     for n in names:
-        d = d.withColumn(f"_v_{n}", aggs[n][1])
+        base = base.withColumn(f"_v_{n}", aggs[n][1])
+    # Both branches start from ``base`` and need it partitioned by (keys, chunk),
+    # so the shuffle feeding them is the same exchange and can be reused.
+    d = base
     if following:
         frame_in, frame_chunk = (1, Window.unboundedFollowing), (1, Window.unboundedFollowing)
     else:
@@ -59,7 +62,7 @@ def prefix_scan(
     w_in = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(*frame_in)
     for n in names:
         d = d.withColumn(f"_in_{n}", _agg(aggs[n][0], F.col(f"_v_{n}")).over(w_in))
-    totals = d.groupBy(*keys, "_chunk").agg(*[_agg(aggs[n][0], F.col(f"_v_{n}")).alias(f"_t_{n}") for n in names])
+    totals = base.groupBy(*keys, "_chunk").agg(*[_agg(aggs[n][0], F.col(f"_v_{n}")).alias(f"_t_{n}") for n in names])
     w_chunk = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(*frame_chunk)
     earlier = totals.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys],

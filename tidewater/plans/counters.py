@@ -15,17 +15,21 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import incremental as inc
 from tidewater.plans.gold import DEMOGRAPHIC_DIMS, GEOGRAPHY_DIMS
-from tidewater.plans.jobs import parsed_records
+from tidewater.plans.jobs import parsed_records, stored_parsed_records
 from tidewater.streaming import epochs
 from tidewater.session import work_path
-from tidewater.sources.tables import BATCH_OFFSETS, DEMOGRAPHIC_STATE, GEOGRAPHY_STATE, read_table
+from tidewater.sources.tables import BATCH_OFFSETS, DEMOGRAPHIC_STATE, GEOGRAPHY_STATE, read_table, store
 
 STATE_TABLES = {"demographic": (DEMOGRAPHIC_STATE, DEMOGRAPHIC_DIMS), "geography": (GEOGRAPHY_STATE, GEOGRAPHY_DIMS)}
 
 
-def counter_rows(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """Silver rows with the counter's dimensions (``age_group`` derived for demographics)."""
-    parsed = parsed_records(spark, folder)
+def counter_rows(spark: SparkSession, folder: str, kind: str, stored: bool = False) -> DataFrame:
+    """Silver rows with the counter's dimensions (``age_group`` derived for demographics).
+
+    ``stored`` writes the parsed rows once first, for plans that read them in
+    several branches.
+    """
+    parsed = stored_parsed_records(spark, folder) if stored else parsed_records(spark, folder)
     return inc.demographic_rows(parsed) if kind == "demographic" else parsed
 
 
@@ -36,7 +40,7 @@ def stored_state(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
 def folded(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     dims = STATE_TABLES[kind][1]
-    newest = inc.newest_per_batch(counter_rows(spark, folder, kind), dims)
+    newest = store(inc.newest_per_batch(counter_rows(spark, folder, kind), dims), work_path(spark, f"{kind}_batch_newest"))
     return inc.fold_batches(newest, stored_state(spark, folder, kind), dims)
 
 

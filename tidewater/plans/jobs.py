@@ -14,7 +14,7 @@ from tidewater.operators.parse import parse_records, silver_table
 from tidewater.plans import audit, gold, history, pipeline, reports, topic_checks
 from tidewater.session import work_path
 from tidewater.sources import responses
-from tidewater.sources.tables import API_RESPONSES, BATCH_OFFSETS, TOPIC_MESSAGES, read_table
+from tidewater.sources.tables import API_RESPONSES, BATCH_OFFSETS, TOPIC_MESSAGES, read_table, store
 
 
 def parsed_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +22,15 @@ def parsed_records(spark: SparkSession, folder: str) -> DataFrame:
     return parse_records(read_table(spark, folder, TOPIC_MESSAGES), read_table(spark, folder, BATCH_OFFSETS))
 
 
+def stored_parsed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows with lineage, written once below the checkpoint root and read back.
+
+    Jobs whose plans read silver in several branches start from this copy, so
+    the JSON parse runs once and the lineage is cut.
+    """
+    return store(parsed_records(spark, folder), work_path(spark, "users_silver"))
+
+
 def silver_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Parse, validate and flatten every topic record into the typed silver table."""
     return silver_table(parsed_records(spark, folder))
@@ -205,12 +214,12 @@ def top_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_users(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty customers with most parsed records."""
-    return reports.hot_users(parsed_records(spark, folder))
+    return reports.hot_users(stored_parsed_records(spark, folder))
 
 
 def new_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Customers first seen per UTC day."""
-    return reports.new_customers_daily(parsed_records(spark, folder))
+    return reports.new_customers_daily(stored_parsed_records(spark, folder))
 
 
 def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,17 +274,17 @@ def shared_contact_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 history of every customer, written as a table."""
-    return refresh_view(history.customer_history(parsed_records(spark, folder)), work_path(spark, "customer_history"))
+    return refresh_view(history.customer_history(stored_parsed_records(spark, folder)), work_path(spark, "customer_history"))
 
 
 def field_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Field-level changes between consecutive versions."""
-    return history.field_changes(parsed_records(spark, folder))
+    return history.field_changes(stored_parsed_records(spark, folder))
 
 
 def customer_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose place changed between consecutive versions."""
-    return history.customer_moves(parsed_records(spark, folder))
+    return history.customer_moves(stored_parsed_records(spark, folder))
 
 
 def version_counts(spark: SparkSession, folder: str) -> DataFrame:
