@@ -10,7 +10,7 @@ from tidewater.session import work_path
 from tidewater.sources.tables import read_table
 from tidewater.streaming import jobs as stream_jobs
 from tidewater.streaming.hops import run_to_end, start_bronze
-from tidewater.streaming.merge_on_read import DedupeSink, WindowCountSink, deduplicated, window_counts
+from tidewater.streaming.merge_on_read import DedupeSink, deduplicated
 from tidewater.streaming.sources import read_topic
 
 

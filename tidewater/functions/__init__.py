@@ -11,3 +11,15 @@ from tidewater.functions.columns import (
     utc_day,
     utc_hour_start,
 )
+
+__all__ = [
+    "age_group",
+    "completeness_score",
+    "full_name",
+    "latency_seconds",
+    "quality_label",
+    "raw_latency_seconds",
+    "street_info",
+    "utc_day",
+    "utc_hour_start",
+]

@@ -56,14 +56,20 @@ def latest_in_batch(rows: DataFrame, batch_id: int, dims: list[str]) -> DataFram
     return newest_per_batch(one, dims).select("user_id", *dims, "injection_timestamp")
 
 
-def accept_updates(batch_newest: DataFrame, state: DataFrame, dims: list[str]) -> DataFrame:
+def accept_updates(batch_newest: DataFrame, state: DataFrame, dims: list[str], narrow_state: bool = False) -> DataFrame:
     """Compare one batch's newest rows with stored state; keep the new and strictly newer ones.
 
     Returns ``user_id``, ``new_*`` and ``old_*`` for each dim and the version
     time, and ``is_new`` (user absent from state).  State grows with users, so
     it is joined by shuffle on ``user_id``, never broadcast blindly; adaptive
-    execution may still broadcast it when the run-time size allows.
+    execution may still broadcast it when the run-time size allows.  With
+    ``narrow_state`` (a micro-batch touching few users) the state is first
+    cut to the batch's users by a semi-join, whose small side adaptive
+    execution broadcasts once its measured size allows, so the whole state is
+    scanned but not shuffled.
     """
+    if narrow_state:
+        state = state.join(batch_newest.select("user_id"), "user_id", "left_semi")
     new = batch_newest.select(
         "user_id", *[F.col(d).alias(f"new_{d}") for d in dims], F.col("injection_timestamp").alias("new_injection_timestamp")
     )
@@ -157,7 +163,7 @@ def newest_over_batches(rows: DataFrame, columns: list[str]) -> DataFrame:
     return latest_per_key(r, ["user_id"], order)
 
 
-def fold_final(rows: DataFrame, state: DataFrame, dims: list[str]) -> tuple[DataFrame, DataFrame]:
+def fold_final(rows: DataFrame, state: DataFrame, dims: list[str], narrow_state: bool = False) -> tuple[DataFrame, DataFrame]:
     """Apply all batches of ``rows`` to ``state`` at once: ``(accepted updates, new state)``.
 
     The stored version time only grows, so folding the batches one by one
@@ -165,7 +171,7 @@ def fold_final(rows: DataFrame, state: DataFrame, dims: list[str]) -> tuple[Data
     than the stored one; this is one accept step with that version as the
     candidate, followed by the usual upsert.
     """
-    accepted = accept_updates(newest_over_batches(rows, dims), state, dims)
+    accepted = accept_updates(newest_over_batches(rows, dims), state, dims, narrow_state)
     return accepted, upsert_state(state, accepted, dims)
 
 

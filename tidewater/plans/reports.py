@@ -173,7 +173,3 @@ def customers_sharing_email(customers: DataFrame) -> DataFrame:
     e = customers.where(F.col("email").isNotNull()).select(norm.alias("normalized_email"), "user_id").where(F.col("normalized_email") != "")
     g = e.groupBy("normalized_email").agg(F.count(F.lit(1)).alias("customers"), F.sort_array(F.collect_list("user_id")).alias("user_ids"))
     return g.where(F.col("customers") >= 2)
-
-
-def unclamped_negative(customers: DataFrame) -> DataFrame:
-    return customers.where(raw_latency_seconds("injection_timestamp", "processing_timestamp") < 0)

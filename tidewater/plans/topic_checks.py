@@ -218,8 +218,3 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     """Records that fail validation, repeats kept, with the reason: 'empty', 'not_object' or 'missing_key'."""
     r = messages.select("partition", "offset", "timestamp", "value", rejection_reason("value").alias("reason"))
     return r.where(F.col("reason").isNotNull())
-
-
-def dedupe_key(messages: DataFrame) -> DataFrame:
-    """Rows with the identity of a published record: key, value digest and length, timestamp."""
-    return messages.withColumn("_digest", F.sha2(F.col("value"), 256)).withColumn("_len", F.length("value"))

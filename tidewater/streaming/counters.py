@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import incremental as inc
-from tidewater.plans.gold import customer_projection
 from tidewater.streaming import epochs
 from tidewater.streaming.hops import run_to_end
 
@@ -65,7 +64,7 @@ class CounterSink:
         rows = self.derive(batch) if self.derive else batch
         rows = rows.withColumn("batch_id", F.coalesce(F.col("batch_id"), F.lit(epoch_id).cast("bigint")))
         state, counts = self.previous(spark, epoch_id)
-        accepted, new_state = inc.fold_final(rows, state, self.dims)
+        accepted, new_state = inc.fold_final(rows, state, self.dims, narrow_state=True)
         accepted = accepted.persist()
         try:
             epochs.write_epoch(new_state, self.root, STATE, epoch_id)
@@ -104,8 +103,3 @@ def run_counter_stream(
 
 def customer_payload_columns(silver_columns: list[str]) -> list[str]:
     return [c for c in silver_columns if c not in ("user_id", "injection_timestamp")]
-
-
-def customers_from_state(state: DataFrame) -> DataFrame:
-    """The current-customer table from a customer state kept by :class:`CounterSink` with ``counted=False``."""
-    return customer_projection(state)

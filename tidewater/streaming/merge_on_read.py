@@ -70,6 +70,8 @@ class DedupeSink:
             epochs.write_epoch(spark.createDataFrame([], best.select(*IDENTITY, "partition", "offset").schema), self.root, self.DROPPED, epoch_id)
             epochs.write_epoch(best, self.root, self.ROWS, epoch_id)
             return
+        # Only stored copies sharing a batch record's timestamp can match it.
+        stored = stored.join(best.select("timestamp").distinct(), "timestamp", "left_semi")
         s = stored.select(*[F.col(c).alias(f"_s{c}") for c in IDENTITY], F.col("partition").alias("_sp"), F.col("offset").alias("_so"))
         j = best.join(s, [best[c].eqNullSafe(s[f"_s{c}"]) for c in IDENTITY], "left")
         better = F.struct("partition", "offset") < F.struct(F.col("_sp").alias("partition"), F.col("_so").alias("offset"))
@@ -113,6 +115,9 @@ class WindowCountSink:
             pairs = d.where("_valid").select("window_start", "user_id").distinct()
             done = epochs.complete_epochs(spark, self.root, self.DELTAS)
             seen = _union_epochs(spark, self.root, self.PAIRS, [e for e in done if e < epoch_id])
+            if seen is not None:
+                # Only the windows this batch touches can hold its pairs.
+                seen = seen.join(pairs.select("window_start").distinct(), "window_start", "left_semi")
             new_pairs = pairs if seen is None else pairs.join(seen, ["window_start", "user_id"], "left_anti")
             epochs.write_epoch(new_pairs, self.root, self.PAIRS, epoch_id)
             new_pairs = epochs.read_epoch(spark, self.root, self.PAIRS, epoch_id)
