@@ -44,11 +44,15 @@ def full_name(first: Column | str, last: Column | str) -> Column:
     return F.concat_ws(" ", _col(first), _col(last))
 
 
-def age_group(age: Column | str) -> Column:
-    """Bucket an age; a NULL age fails every comparison and lands in the last bucket."""
+def age_group(age: Column | str, null_label: str | None = None) -> Column:
+    """Bucket an age; a NULL age fails every comparison and lands in the last bucket.
+
+    ``null_label`` gives NULL ages a bucket of their own instead.
+    """
     a = _col(age)
+    start = F.when(a.isNull(), F.lit(null_label)) if null_label is not None else F
     return (
-        F.when(a < 18, AGE_UNDER_18)
+        start.when(a < 18, AGE_UNDER_18)
         .when(a <= 25, AGE_18_25)
         .when(a <= 35, AGE_26_35)
         .when(a <= 50, AGE_36_50)

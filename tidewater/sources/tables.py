@@ -30,3 +30,26 @@ def store(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Column definitions of the per-user state and counter tables.
+STATE_AND_COUNTER_DDL = {
+    "gold_demographic_state": "user_id STRING, gender STRING, age_group STRING, nationality STRING, injection_timestamp TIMESTAMP",
+    "gold_demographics": "gender STRING, age_group STRING, nationality STRING, customer_count BIGINT",
+    "gold_geography_state": "user_id STRING, country STRING, state STRING, city STRING, injection_timestamp TIMESTAMP",
+    "gold_geography": "country STRING, state STRING, city STRING, customer_count BIGINT",
+}
+
+
+def register_table(spark: SparkSession, name: str, path: str, comment: str | None = None) -> None:
+    """Name the Parquet table at ``path`` in the session catalog, with an optional comment."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    clause = f" COMMENT '{comment.replace(chr(39), chr(39) * 2)}'" if comment else ""
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'{clause}")
+
+
+def ensure_tables(spark: SparkSession, namespace: str, root: str) -> None:
+    """Create the namespace and the empty state and counter tables below ``root`` if they are missing."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{root.rstrip('/')}/{namespace}.db'")
+    for name, columns in STATE_AND_COUNTER_DDL.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({columns}) USING parquet LOCATION '{root.rstrip('/')}/{name}'")
