@@ -99,3 +99,19 @@ def test_current_customers_stream_matches_batch_on_distinct_clocks(spark, odd):
     assert set(stream) <= set(batch)
     differ = [u for u in stream if stream[u].injection_timestamp != batch[u].injection_timestamp]
     assert differ == []
+
+
+def test_state_growth_matches_sequential_model(spark, odd):
+    rows, state = _inputs(spark, odd)
+    batches = sorted({r.batch_id for r in read_table(spark, odd, "batch_offsets").select("batch_id").collect()})
+    want = {}
+    seen = dict(state)
+    for b in batches:
+        upto = [r for r in rows if r["batch_id"] <= b]
+        final, _, _ = model.fold(upto, state, DEMO)
+        groups = {tuple(v[d] for d in DEMO) for v in final.values()}
+        new = len(set(final) - set(seen))
+        seen = final
+        want[b] = (new, len(final), len(groups))
+    got = {r.batch_id: (r.new_users, r.state_rows, r.groups) for r in counters.state_growth(spark, odd).collect()}
+    assert got == want

@@ -235,8 +235,8 @@ def folded_changes(folded: DataFrame, dims: list[str]) -> DataFrame:
     return count_changes(acc, dims, extra_keys=["batch_id"])
 
 
-def changelog(changes: DataFrame, initial_counts: DataFrame, dims: list[str], chunk_batches: int = DEFAULT_BATCH_CHUNK) -> DataFrame:
-    """Count after each batch for every group the batch changed (0 when it emptied).
+def group_history(changes: DataFrame, initial_counts: DataFrame, dims: list[str], chunk_batches: int = DEFAULT_BATCH_CHUNK) -> DataFrame:
+    """Per ``(batch_id, group)`` with a non-zero net change: the change and the count after the batch.
 
     The running total per group is a prefix sum over batches, chunked so a busy
     group is spread over many tasks, plus the group's initial count.
@@ -249,5 +249,48 @@ def changelog(changes: DataFrame, initial_counts: DataFrame, dims: list[str], ch
     return j.select(
         "batch_id",
         *dims,
+        "delta",
         (F.coalesce(F.col("_init"), F.lit(0)) + F.col("_before") + F.col("delta")).cast("bigint").alias("customer_count"),
     )
+
+
+def changelog(changes: DataFrame, initial_counts: DataFrame, dims: list[str], chunk_batches: int = DEFAULT_BATCH_CHUNK) -> DataFrame:
+    """Count after each batch for every group the batch changed (0 when it emptied)."""
+    return group_history(changes, initial_counts, dims, chunk_batches).drop("delta")
+
+
+def state_growth(
+    folded: DataFrame,
+    history: DataFrame,
+    state: DataFrame,
+    batch_ids: DataFrame,
+    dims: list[str],
+    chunk_batches: int = DEFAULT_BATCH_CHUNK,
+) -> DataFrame:
+    """Per batch: users seen for the first time, per-user state rows and non-empty groups afterwards.
+
+    ``history`` comes from :func:`group_history`.  Running totals over all
+    batches use the chunked prefix scan with one constant key, so no single
+    task holds every batch.
+    """
+    new_users = folded.where(F.col("accepted") & F.col("is_new")).groupBy("batch_id").agg(F.count(F.lit(1)).alias("new_users"))
+    opened = (F.col("customer_count") > 0) & (F.col("customer_count") == F.col("delta"))
+    closed = F.col("customer_count") == 0
+    groups = history.groupBy("batch_id").agg((F.count_if(opened) - F.count_if(closed)).alias("group_change"))
+    b = batch_ids.select("batch_id").distinct().join(new_users, "batch_id", "left").join(groups, "batch_id", "left")
+    b = b.select(
+        "batch_id",
+        F.coalesce("new_users", F.lit(0)).cast("bigint").alias("new_users"),
+        F.coalesce("group_change", F.lit(0)).cast("bigint").alias("group_change"),
+        F.lit(0).alias("_all"),
+    )
+    chunk = F.floor(F.col("batch_id") / F.lit(chunk_batches))
+    run = prefix_scan(b, ["_all"], [F.col("batch_id")], chunk, {"_u": ("sum", F.col("new_users")), "_g": ("sum", F.col("group_change"))})
+    init_rows = state.agg(F.count(F.lit(1))).scalar()
+    init_groups = state.select(*dims).distinct().agg(F.count(F.lit(1))).scalar()
+    return run.select(
+        "batch_id",
+        "new_users",
+        (init_rows + F.col("_u") + F.col("new_users")).cast("bigint").alias("state_rows"),
+        (init_groups + F.col("_g") + F.col("group_change")).cast("bigint").alias("groups"),
+    )

@@ -81,6 +81,15 @@ def geography_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return changelog(spark, folder, "geography")
 
 
+def state_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch of the offset log: new customers, per-user demographic state rows and non-empty groups after it."""
+    dims = DEMOGRAPHIC_DIMS
+    f = folded(spark, folder, "demographic")
+    state = stored_state(spark, folder, "demographic")
+    history = inc.group_history(inc.folded_changes(f, dims), inc.recount(state, dims), dims)
+    return inc.state_growth(f, history, state, read_table(spark, folder, BATCH_OFFSETS), dims)
+
+
 def stale_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Batch-newest versions the demographic counter ignored because state was as new or newer."""
     f = folded(spark, folder, "demographic").where(~F.col("accepted"))
