@@ -14,6 +14,7 @@ from tidewater.operators.parse import parse_records, silver_table
 from tidewater.plans import audit, gold, history, pipeline, reports, topic_checks
 from tidewater.session import work_path
 from tidewater.sources import responses
+from tidewater.streaming import epochs
 from tidewater.sources.tables import API_RESPONSES, BATCH_OFFSETS, TOPIC_MESSAGES, read_table, store
 
 
@@ -64,9 +65,15 @@ def geography(spark: SparkSession, folder: str) -> DataFrame:
 # --- stored views --------------------------------------------------------------------------
 
 
-def refresh_view(df: DataFrame, path: str) -> DataFrame:
-    """Replace the stored view at ``path`` with ``df`` and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
+def refresh_view(df: DataFrame, root: str) -> DataFrame:
+    """Store a new version of the view kept below ``root`` and return it.
+
+    Each refresh writes a new ``version=`` folder; the newest complete one is
+    the view (see :func:`tidewater.streaming.epochs.new_version_path`), so a
+    refresh replaces the view for readers without deleting the old files.
+    """
+    path = epochs.new_version_path(root, "version")
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -22,13 +22,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return a fresh read of it.
+    """Write ``df`` as a new table at ``path`` (which must not exist yet) and return a fresh read of it.
 
     Writing and reading back cuts the lineage, so later steps start from the
     stored files rather than recomputing the whole plan, and a lost executor
     only costs the tasks of the current step.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

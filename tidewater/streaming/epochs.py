@@ -1,23 +1,28 @@
 """Batch outputs versioned by micro-batch id, so a retried batch is applied exactly once.
 
-A sink writes the outputs of micro-batch ``N`` to ``<root>/<part>/epoch=N``
-folders and marks the batch complete by writing its last part.  A retry of
-``N`` finds the batch complete and skips it, or finds it incomplete and
-recomputes every part from the newest complete batch before ``N``, which has
-not changed.  Readers take the newest complete batch.  The folders belong to
-one checkpoint: a new checkpoint restarts the ids at 0, so it needs a new root.
+A sink writes the outputs of micro-batch ``N`` below ``<root>/<part>/epoch=N``
+and marks the batch complete by writing its last part.  A retry of ``N`` finds
+the batch complete and skips it, or finds it incomplete and recomputes every
+part from the newest complete batch before ``N``, which has not changed.
+Every write goes to a new ``attempt=`` folder, so nothing is overwritten or
+deleted; the newest complete attempt is the one read (attempts of one batch
+hold the same rows, as they are computed from the same inputs).  The folders
+belong to one checkpoint: a new checkpoint restarts the ids at 0, so it needs
+a new root.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_SUCCESS"
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
@@ -25,9 +30,20 @@ def epoch_path(root: str, part: str, epoch: int) -> str:
     return f"{root.rstrip('/')}/{part}/epoch={epoch:012d}"
 
 
+def _complete_attempts(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("attempt=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), MARKER)):
+            out.append(name)
+    return sorted(out)
+
+
 def is_complete(spark: SparkSession, root: str, part: str, epoch: int) -> bool:
-    fs, p = _fs(spark, f"{epoch_path(root, part, epoch)}/{MARKER}")
-    return bool(fs.exists(p))
+    return bool(_complete_attempts(spark, epoch_path(root, part, epoch)))
 
 
 def complete_epochs(spark: SparkSession, root: str, part: str) -> list[int]:
@@ -38,7 +54,7 @@ def complete_epochs(spark: SparkSession, root: str, part: str) -> list[int]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("epoch=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), MARKER)):
+        if name.startswith("epoch=") and _complete_attempts(spark, str(st.getPath())):
             out.append(int(name[len("epoch="):]))
     return sorted(out)
 
@@ -48,10 +64,19 @@ def latest_complete(spark: SparkSession, root: str, part: str, before: int | Non
     return ids[-1] if ids else None
 
 
+def new_version_path(folder: str, prefix: str = "attempt") -> str:
+    """A folder name below ``folder`` that sorts after every earlier one and never collides."""
+    return f"{folder.rstrip('/')}/{prefix}={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_epoch(df: DataFrame, root: str, part: str, epoch: int) -> None:
-    """Replace one batch's output; the Parquet committer writes the completion marker last."""
-    df.write.mode("overwrite").parquet(epoch_path(root, part, epoch))
+    """Write one batch's output as a new attempt; the Parquet committer writes the completion marker last."""
+    df.write.mode("errorifexists").parquet(new_version_path(epoch_path(root, part, epoch)))
 
 
 def read_epoch(spark: SparkSession, root: str, part: str, epoch: int) -> DataFrame:
-    return spark.read.parquet(epoch_path(root, part, epoch))
+    folder = epoch_path(root, part, epoch)
+    attempts = _complete_attempts(spark, folder)
+    if not attempts:
+        raise FileNotFoundError(f"no complete output in {folder}")
+    return spark.read.parquet(f"{folder}/{attempts[-1]}")
