@@ -115,3 +115,12 @@ def test_state_growth_matches_sequential_model(spark, odd):
         want[b] = (new, len(final), len(groups))
     got = {r.batch_id: (r.new_users, r.state_rows, r.groups) for r in counters.state_growth(spark, odd).collect()}
     assert got == want
+
+
+def test_stream_state_equals_batch_state(spark, odd):
+    from tidewater.streaming.counters import sink_state
+
+    _, sink = stream_jobs.counter_stream(spark, odd, "demographic")
+    got = Counter(tuple(r) for r in sink_state(spark, sink).select("user_id", *DEMO, "injection_timestamp").collect())
+    want = Counter(tuple(r) for r in counters.demographic_state_final(spark, odd).select("user_id", *DEMO, "injection_timestamp").collect())
+    assert got == want

@@ -4,11 +4,18 @@ The sink receives each micro-batch of silver rows through ``foreachBatch``.
 It folds the batch's logical batches (the offset log's ``batch_id``; the
 micro-batch id when there is none) into the stored state in ascending order,
 upserts the state, merges the net signed changes into the counter table and
-drops groups that fall to zero.  Empty batches are skipped.  Outputs are
-versioned by micro-batch id (:mod:`tidewater.streaming.epochs`): state is
-written first, counts last, and the counts' marker makes the batch complete,
-so a crash between the two writes is redone from the previous batch's
-outputs and applied once.
+drops groups that fall to zero.  Empty batches are skipped.
+
+State is append-only: an accepted version is always strictly newer than the
+stored one, so each batch appends just its accepted rows and a user's current
+state row is the one with the greatest ``injection_timestamp`` (NULL oldest)
+over the initial state and every complete batch.  A batch writes rows in
+proportion to its own size, and reads only the state rows of its own users
+(a semi-join on the batch's keys).  The counter table is small (one row per
+group) and is written whole per batch.  Outputs are versioned by micro-batch
+id (:mod:`tidewater.streaming.epochs`): state first, counts last, and the
+counts' marker makes the batch complete, so a crash between the two writes
+is redone and applied once.
 """
 
 from __future__ import annotations
@@ -17,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import incremental as inc
+from tidewater.operators.latest import latest_per_key
 from tidewater.streaming import epochs
 from tidewater.streaming.hops import run_to_end
 
@@ -45,15 +53,19 @@ class CounterSink:
     def _done_part(self) -> str:
         return COUNTS if self.counted else STATE
 
-    def previous(self, spark: SparkSession, epoch_id: int) -> tuple[DataFrame, DataFrame | None]:
-        prev = epochs.latest_complete(spark, self.root, self._done_part(), before=epoch_id)
+    def state_rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Initial state plus the accepted rows of every complete batch before ``before`` (all when None)."""
+        done = [e for e in epochs.complete_epochs(spark, self.root, self._done_part()) if before is None or e < before]
+        cols = ["user_id", *self.dims, "injection_timestamp"]
+        rows = self.initial_state.select(*cols)
+        later = epochs.read_epochs(spark, self.root, STATE, done)
+        return rows if later is None else rows.unionByName(later.select(*cols))
+
+    def counts_before(self, spark: SparkSession, epoch_id: int) -> DataFrame:
+        prev = epochs.latest_complete(spark, self.root, COUNTS, before=epoch_id)
         if prev is None:
-            state = self.initial_state
-            counts = inc.recount(state, self.dims) if self.counted else None
-            return state, counts
-        state = epochs.read_epoch(spark, self.root, STATE, prev)
-        counts = epochs.read_epoch(spark, self.root, COUNTS, prev) if self.counted else None
-        return state, counts
+            return inc.recount(self.initial_state, self.dims)
+        return epochs.read_epoch(spark, self.root, COUNTS, prev)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -62,18 +74,36 @@ class CounterSink:
         if batch.isEmpty():
             return
         rows = self.derive(batch) if self.derive else batch
-        rows = rows.withColumn("batch_id", F.coalesce(F.col("batch_id"), F.lit(epoch_id).cast("bigint")))
-        state, counts = self.previous(spark, epoch_id)
-        accepted, new_state = inc.fold_final(rows, state, self.dims, narrow_state=True)
-        accepted = accepted.persist()
+        rows = rows.withColumn("batch_id", F.coalesce(F.col("batch_id"), F.lit(epoch_id).cast("bigint"))).persist()
         try:
-            epochs.write_epoch(new_state, self.root, STATE, epoch_id)
-            self.after_state_write(epoch_id)
-            if self.counted:
-                changes = inc.count_changes(accepted, self.dims)
-                epochs.write_epoch(inc.merge_counts(counts, changes, self.dims), self.root, COUNTS, epoch_id)
+            candidates = inc.newest_over_batches(rows, self.dims)
+            # Only the batch's users matter; their newest stored row is their state.
+            touched = self.state_rows(spark, before=epoch_id).join(candidates.select("user_id"), "user_id", "left_semi")
+            state = current_state(touched)
+            accepted = inc.accept_updates(candidates, state, self.dims).persist()
+            try:
+                upserts = accepted.select(
+                    "user_id", *[F.col(f"new_{d}").alias(d) for d in self.dims], F.col("new_injection_timestamp").alias("injection_timestamp")
+                )
+                epochs.write_epoch(upserts, self.root, STATE, epoch_id)
+                self.after_state_write(epoch_id)
+                if self.counted:
+                    changes = inc.count_changes(accepted, self.dims)
+                    epochs.write_epoch(inc.merge_counts(self.counts_before(spark, epoch_id), changes, self.dims), self.root, COUNTS, epoch_id)
+            finally:
+                accepted.unpersist()
         finally:
-            accepted.unpersist()
+            rows.unpersist()
+
+
+def current_state(state_rows: DataFrame) -> DataFrame:
+    """Each user's newest state row: greatest ``injection_timestamp``, NULL oldest."""
+    return latest_per_key(state_rows, ["user_id"], [F.col("injection_timestamp").desc_nulls_last()])
+
+
+def sink_state(spark: SparkSession, sink: CounterSink) -> DataFrame:
+    """The per-user state after the newest complete batch."""
+    return current_state(sink.state_rows(spark))
 
 
 def latest(spark: SparkSession, root: str, part: str, fallback: DataFrame | None = None) -> DataFrame:

@@ -74,9 +74,20 @@ def write_epoch(df: DataFrame, root: str, part: str, epoch: int) -> None:
     df.write.mode("errorifexists").parquet(new_version_path(epoch_path(root, part, epoch)))
 
 
-def read_epoch(spark: SparkSession, root: str, part: str, epoch: int) -> DataFrame:
+def _attempt_path(spark: SparkSession, root: str, part: str, epoch: int) -> str:
     folder = epoch_path(root, part, epoch)
     attempts = _complete_attempts(spark, folder)
     if not attempts:
         raise FileNotFoundError(f"no complete output in {folder}")
-    return spark.read.parquet(f"{folder}/{attempts[-1]}")
+    return f"{folder}/{attempts[-1]}"
+
+
+def read_epoch(spark: SparkSession, root: str, part: str, epoch: int) -> DataFrame:
+    return spark.read.parquet(_attempt_path(spark, root, part, epoch))
+
+
+def read_epochs(spark: SparkSession, root: str, part: str, ids: list[int]) -> DataFrame | None:
+    """The outputs of several batches as one scan (one file listing, one plan node)."""
+    if not ids:
+        return None
+    return spark.read.parquet(*[_attempt_path(spark, root, part, e) for e in ids])

@@ -9,8 +9,6 @@ the complete batches before it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +23,7 @@ IDENTITY = ["key", "_digest", "_len", "timestamp"]
 
 
 def _union_epochs(spark: SparkSession, root: str, part: str, ids: list[int]) -> DataFrame | None:
-    if not ids:
-        return None
-    return reduce(DataFrame.unionByName, [epochs.read_epoch(spark, root, part, e) for e in ids])
+    return epochs.read_epochs(spark, root, part, ids)
 
 
 def _with_identity(df: DataFrame) -> DataFrame:
