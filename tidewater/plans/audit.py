@@ -27,7 +27,7 @@ FRESHNESS_COLUMN = {
 }
 
 
-def _count(df: DataFrame):
+def _count():
     return F.count(F.lit(1)).cast("bigint")
 
 
@@ -36,7 +36,7 @@ def audit_tables(tables: dict[str, DataFrame]) -> DataFrame:
     rows = None
     for name, col in FRESHNESS_COLUMN.items():
         latest = F.max(col) if col else F.lit(None).cast("timestamp")
-        one = tables[name].agg(F.lit(name).alias("table_name"), _count(tables[name]).alias("record_count"), latest.alias("latest_timestamp"))
+        one = tables[name].agg(F.lit(name).alias("table_name"), _count().alias("record_count"), latest.alias("latest_timestamp"))
         rows = one if rows is None else rows.unionByName(one)
     status = F.when(F.col("record_count") >= 0, "PASS").otherwise("FAIL")
     return rows.withColumn("status", status).orderBy("table_name")
@@ -46,7 +46,7 @@ def audit_duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Customers with more than one silver row (versions and repeats alike)."""
     silver = tables["users_silver"]
     per = silver.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    return per.where(F.col("n") > 1).agg(_count(per).alias("duplicate_user_id_groups"))
+    return per.where(F.col("n") > 1).agg(_count().alias("duplicate_user_id_groups"))
 
 
 def audit_null_keys(tables: dict[str, DataFrame]) -> DataFrame:
@@ -63,7 +63,7 @@ def audit_negative_latency(tables: dict[str, DataFrame]) -> DataFrame:
         F.min("processing_latency_seconds").alias("min_latency"),
         F.max("processing_latency_seconds").alias("max_latency"),
         F.avg("processing_latency_seconds").alias("avg_latency"),
-        _count(m).alias("negative_records"),
+        _count().alias("negative_records"),
     )
     raw = tables["gold_customers"].agg(
         F.count_if(raw_latency_seconds("injection_timestamp", "processing_timestamp") < 0).cast("bigint")
@@ -85,8 +85,8 @@ RECONCILIATION = [
 def audit_reconciliation(tables: dict[str, DataFrame]) -> DataFrame:
     """Seven table row counts side by side, as scalar subqueries of one row."""
     (first_name, first_table), *rest = RECONCILIATION
-    base = tables[first_table].agg(_count(tables[first_table]).alias(first_name))
-    return base.select(first_name, *[tables[t].agg(_count(tables[t])).scalar().alias(n) for n, t in rest])
+    base = tables[first_table].agg(_count().alias(first_name))
+    return base.select(first_name, *[tables[t].agg(_count()).scalar().alias(n) for n, t in rest])
 
 
 def _counts_match(counts: DataFrame, state: DataFrame, dims: list[str]) -> DataFrame:
@@ -100,17 +100,17 @@ def _counts_match(counts: DataFrame, state: DataFrame, dims: list[str]) -> DataF
 
 def audit_invariants(tables: dict[str, DataFrame]) -> DataFrame:
     """Invariants of drained tables, one row each with whether it holds."""
-    n = {k: tables[k].agg(_count(tables[k])).scalar() for k in ("users_bronze", "users_silver", "gold_customers")}
+    n = {k: tables[k].agg(_count()).scalar() for k in ("users_silver", "gold_customers")}
     ids = {k: tables[k].select("user_id") for k in ("gold_customers", "gold_data_quality", "gold_pipeline_metrics")}
     a, b, c = (ids[k] for k in ids)
     views_bad = (
-        a.exceptAll(b).unionByName(b.exceptAll(a)).unionByName(a.exceptAll(c)).unionByName(c.exceptAll(a)).agg(_count(a)).scalar()
+        a.exceptAll(b).unionByName(b.exceptAll(a)).unionByName(a.exceptAll(c)).unionByName(c.exceptAll(a)).agg(_count()).scalar()
     )
     demo_bad = _counts_match(tables["gold_demographics"], tables["gold_demographic_state"], ["gender", "age_group", "nationality"]).scalar()
     geo_bad = _counts_match(tables["gold_geography"], tables["gold_geography_state"], ["country", "state", "city"]).scalar()
     neg = tables["gold_demographics"].select("customer_count").unionByName(tables["gold_geography"].select("customer_count"))
     neg_bad = neg.agg(F.count_if(F.col("customer_count") < 1)).scalar()
-    base = tables["users_bronze"].agg(_count(tables["users_bronze"]).alias("_b"))
+    base = tables["users_bronze"].agg(_count().alias("_b"))
     checks = F.array(
         F.struct(F.lit("bronze_ge_silver").alias("invariant"), (F.col("_b") >= n["users_silver"]).alias("holds")),
         F.struct(F.lit("silver_ge_customers").alias("invariant"), (n["users_silver"] >= n["gold_customers"]).alias("holds")),
