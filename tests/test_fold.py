@@ -124,3 +124,28 @@ def test_stream_state_equals_batch_state(spark, odd):
     got = Counter(tuple(r) for r in sink_state(spark, sink).select("user_id", *DEMO, "injection_timestamp").collect())
     want = Counter(tuple(r) for r in counters.demographic_state_final(spark, odd).select("user_id", *DEMO, "injection_timestamp").collect())
     assert got == want
+
+
+def test_compacted_stream_equals_batch(spark, odd):
+    """Several micro-batches with a snapshot after every second one give the batch answer."""
+    from pyspark.sql import Window
+
+    from tidewater.session import work_path
+    from tidewater.streaming.counters import COUNTS, CounterSink, latest, run_counter_stream, sink_state
+
+    work = work_path(spark, "compaction")
+    silver = stream_jobs.land_silver(spark, odd, work)
+    rows = spark.read.parquet(silver).withColumn("_n", F.ntile(5).over(Window.orderBy("batch_id")))
+    staged = f"{work}/staged"
+    for i in range(1, 6):
+        rows.where(F.col("_n") == i).drop("_n").coalesce(1).write.mode("append").parquet(staged)
+    initial = read_table(spark, odd, "demographic_state").select("user_id", *DEMO, "injection_timestamp")
+    sink = CounterSink(f"{work}/out", DEMO, initial, inc.demographic_rows, compact_every=2)
+    run_counter_stream(stream_jobs.silver_as_stream(spark, staged, 1), sink, f"{work}/ckpt", "compaction_test")
+    got = Counter(tuple(r) for r in latest(spark, sink.root, COUNTS).collect())
+    assert got == Counter(tuple(r) for r in counters.counts_final(spark, odd, "demographic").collect())
+    state = Counter(tuple(r) for r in sink_state(spark, sink).select("user_id", *DEMO, "injection_timestamp").collect())
+    assert state == Counter(tuple(r) for r in counters.demographic_state_final(spark, odd).select("user_id", *DEMO, "injection_timestamp").collect())
+    from tidewater.streaming import epochs
+
+    assert len(epochs.complete_epochs(spark, sink.root, "state_snapshot")) >= 2

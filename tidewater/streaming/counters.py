@@ -28,7 +28,8 @@ from tidewater.operators.latest import latest_per_key
 from tidewater.streaming import epochs
 from tidewater.streaming.hops import run_to_end
 
-STATE, COUNTS = "state", "counts"
+STATE, COUNTS, SNAPSHOT = "state", "counts", "state_snapshot"
+DEFAULT_COMPACT_EVERY = 64
 
 
 class CounterSink:
@@ -40,12 +41,21 @@ class CounterSink:
     the state is kept.
     """
 
-    def __init__(self, root: str, dims: list[str], initial_state: DataFrame, derive=None, counted: bool = True):
+    def __init__(
+        self,
+        root: str,
+        dims: list[str],
+        initial_state: DataFrame,
+        derive=None,
+        counted: bool = True,
+        compact_every: int | None = DEFAULT_COMPACT_EVERY,
+    ):
         self.root = root
         self.dims = dims
         self.initial_state = initial_state
         self.derive = derive
         self.counted = counted
+        self.compact_every = compact_every
 
     def after_state_write(self, epoch_id: int) -> None:
         """Called between the state write and the counts write of a batch."""
@@ -53,14 +63,45 @@ class CounterSink:
     def _done_part(self) -> str:
         return COUNTS if self.counted else STATE
 
+    def _done(self, spark: SparkSession, before: int | None) -> list[int]:
+        return [e for e in epochs.complete_epochs(spark, self.root, self._done_part()) if before is None or e < before]
+
+    def _snapshot(self, spark: SparkSession, done: list[int]) -> int | None:
+        """The newest snapshot taken after a batch in ``done``."""
+        taken = [e for e in epochs.complete_epochs(spark, self.root, SNAPSHOT) if e in set(done)]
+        return taken[-1] if taken else None
+
     def state_rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Initial state plus the accepted rows of every complete batch before ``before`` (all when None)."""
-        done = [e for e in epochs.complete_epochs(spark, self.root, self._done_part()) if before is None or e < before]
+        """State rows as of the complete batches before ``before`` (all when None).
+
+        The newest snapshot (or the initial state) plus the accepted rows of
+        the complete batches after it; a user's state is its newest row.
+        """
+        done = self._done(spark, before)
         cols = ["user_id", *self.dims, "injection_timestamp"]
-        rows = self.initial_state.select(*cols)
-        later = epochs.read_epochs(spark, self.root, STATE, done)
+        snap = self._snapshot(spark, done)
+        if snap is None:
+            rows, later_ids = self.initial_state.select(*cols), done
+        else:
+            rows, later_ids = epochs.read_epoch(spark, self.root, SNAPSHOT, snap).select(*cols), [e for e in done if e > snap]
+        later = epochs.read_epochs(spark, self.root, STATE, later_ids)
         return rows if later is None else rows.unionByName(later.select(*cols))
 
+    def maybe_compact(self, spark: SparkSession, epoch_id: int) -> None:
+        """After every ``compact_every`` complete batches, store the whole current state as a snapshot.
+
+        Later batches then read the snapshot and only the batches after it, so
+        reading state stays bounded however long the stream runs.  Nothing is
+        deleted; older batch folders are simply no longer read.
+        """
+        if not self.compact_every:
+            return
+        done = self._done(spark, epoch_id + 1)
+        snap = self._snapshot(spark, done)
+        since = [e for e in done if snap is None or e > snap]
+        if len(since) >= self.compact_every and epoch_id in done:
+            epochs.write_epoch(current_state(self.state_rows(spark, epoch_id + 1)), self.root, SNAPSHOT, epoch_id)
+
     def counts_before(self, spark: SparkSession, epoch_id: int) -> DataFrame:
         prev = epochs.latest_complete(spark, self.root, COUNTS, before=epoch_id)
         if prev is None:
@@ -94,6 +135,7 @@ class CounterSink:
                 accepted.unpersist()
         finally:
             rows.unpersist()
+        self.maybe_compact(spark, epoch_id)
 
 
 def current_state(state_rows: DataFrame) -> DataFrame:
