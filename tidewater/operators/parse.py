@@ -138,15 +138,17 @@ def decoded_records(messages: DataFrame, keep: list[str]) -> DataFrame:
     return out.select(*keep, F.col("_d.p").alias("_p"), F.col("_d.obj").alias("_obj"))
 
 
-def _leaf(payload: Column, path: str) -> Column:
+def _leaf(payload: Column | str, path: str) -> Column:
+    if isinstance(payload, str):
+        return F.col(f"{payload}.{path}")
     c = payload
     for part in path.split("."):
         c = c.getField(part)
     return c
 
 
-def flatten_payload(payload: Column) -> list[Column]:
-    """The 27 silver columns read from a decoded payload."""
+def flatten_payload(payload: Column | str) -> list[Column]:
+    """The 27 silver columns read from a decoded payload (a struct column or its name)."""
     out = []
     for name, path in SILVER_MAPPING:
         if name == "street_info":
@@ -217,7 +219,7 @@ def parse_records(
     decoded = decoded_records(messages, ["topic", "partition", "offset", "timestamp"])
     valid = decoded.where(is_valid(F.col("_p"), F.col("_obj")))
     flat = valid.select(
-        *flatten_payload(F.col("_p")),
+        *flatten_payload("_p"),
         F.col("timestamp").alias("injection_timestamp"),
         "topic",
         "partition",
