@@ -56,9 +56,24 @@ HAVING count(*) > 1
 """
 
 
+def row_fingerprint(df: DataFrame):
+    """A narrow stand-in for a whole topic row: binary columns by SHA-256 digest and length, the rest as they are.
+
+    Equal rows have equal fingerprints; the aggregation then carries a few
+    dozen bytes per row instead of the payload.
+    """
+    parts = []
+    for c in TOPIC_COLUMNS:
+        if c in ("key", "value"):
+            parts += [F.sha2(F.col(c), 256).alias(f"{c}_digest"), F.length(c).alias(f"{c}_len")]
+        else:
+            parts.append(F.col(c))
+    return F.struct(*parts)
+
+
 def duplicate_offsets(messages: DataFrame) -> DataFrame:
     """``(topic, partition, offset)`` present in more than one row, with copy count and whether copies are identical."""
-    row = F.struct(*TOPIC_COLUMNS)
+    row = row_fingerprint(messages)
     g = messages.groupBy("topic", "partition", "offset").agg(
         F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
     )
