@@ -161,7 +161,7 @@ s AS (
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead
   FROM r
 )
-SELECT topic, "partition", "offset", "timestamp",
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
        CAST(floor((epoch_us(ahead) - epoch_us("timestamp")) / 1000000) AS BIGINT) AS lateness_seconds
 FROM s WHERE floor((epoch_us(ahead) - epoch_us("timestamp")) / 1000000) > 3600
 """
