@@ -76,3 +76,16 @@ def test_ingest_windows_brute_force(spark, odd):
             w[2].add(u)
     got = {r.window_start: (r.window_end - r.window_start, r.records, r.valid_records, r.users) for r in stream_jobs.ingest_rate_windows(spark, odd).collect()}
     assert got == {k: (dt.timedelta(hours=1), a, b, len(c)) for k, (a, b, c) in want.items()}
+
+
+def test_silver_hop_reports_records_read_and_kept(spark, odd):
+    from tidewater.streaming.hops import SILVER_METRICS, start_silver
+
+    work = work_path(spark, "silver-metrics")
+    topic = read_table(spark, odd, "topic_messages")
+    topic.write.parquet(f"{work}/bronze")
+    q = start_silver(spark, f"{work}/bronze", f"{work}/silver", f"{work}/ckpt", read_table(spark, odd, "batch_offsets"))
+    run_to_end(q)
+    metrics = [p["observedMetrics"][SILVER_METRICS] for p in q.recentProgress if SILVER_METRICS in p.get("observedMetrics", {})]
+    assert sum(m["records"] for m in metrics) == topic.count()
+    assert sum(m["valid_records"] for m in metrics) == spark.read.parquet(f"{work}/silver").count()

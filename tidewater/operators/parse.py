@@ -208,16 +208,24 @@ def parse_records(
     offsets_log: DataFrame | None = None,
     clock: Column | None = None,
     bin_width: int | None = None,
+    observe_as: str | None = None,
 ) -> DataFrame:
     """Raw topic rows -> silver rows plus lineage columns.
 
     The processing clock is the ``batch_time`` of the offset-log range holding
     each record when a log is given (so a rebuild reproduces the same rows),
     otherwise ``clock`` (default ``current_timestamp()``, one value per
-    micro-batch).  Repeated input rows stay repeated.
+    micro-batch).  Repeated input rows stay repeated.  With ``observe_as``
+    the records read and kept are counted under that name (in a stream, per
+    micro-batch in the query's progress), so dropped records are accounted for.
     """
     decoded = decoded_records(messages, ["topic", "partition", "offset", "timestamp"])
-    valid = decoded.where(is_valid(F.col("_p"), F.col("_obj")))
+    decoded = decoded.withColumn("_valid", is_valid(F.col("_p"), F.col("_obj")))
+    if observe_as:
+        decoded = decoded.observe(
+            observe_as, F.count(F.lit(1)).alias("records"), F.count_if(F.col("_valid")).alias("valid_records")
+        )
+    valid = decoded.where(F.col("_valid"))
     flat = valid.select(
         *flatten_payload("_p"),
         F.col("timestamp").alias("injection_timestamp"),
