@@ -10,7 +10,7 @@ from tidewater.session import work_path
 from tidewater.sources.tables import read_table
 from tidewater.streaming import jobs as stream_jobs
 from tidewater.streaming.hops import run_to_end, start_bronze
-from tidewater.streaming.merge_on_read import DedupeSink, deduplicated
+from tidewater.streaming.stateful import UpdatesSink, deduplicated, first_copies, run_updates
 from tidewater.streaming.sources import read_topic
 
 
@@ -56,10 +56,9 @@ def test_dedupe_independent_of_batches(spark, odd):
     rows = topic.withColumn("_n", F.ntile(3).over(Window.orderBy(F.desc("offset"))))
     for i in range(1, 4):
         rows.where(F.col("_n") == i).drop("_n").coalesce(1).write.mode("append").parquet(f"{work}/src")
-    sink = DedupeSink(f"{work}/out")
-    q = read_topic(spark, f"{work}/src", max_files_per_trigger=1).writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/ckpt").trigger(availableNow=True).start()
-    run_to_end(q)
-    assert Counter(tuple(r) for r in deduplicated(spark, sink.root).collect()) == want
+    sink = UpdatesSink(f"{work}/out")
+    run_updates(first_copies(read_topic(spark, f"{work}/src", max_files_per_trigger=1)), sink, f"{work}/ckpt", "dedupe_order_test")
+    assert Counter(tuple(r) for r in deduplicated(spark, sink).collect()) == want
 
 
 def test_ingest_windows_brute_force(spark, odd):
@@ -89,3 +88,18 @@ def test_silver_hop_reports_records_read_and_kept(spark, odd):
     metrics = [p["observedMetrics"][SILVER_METRICS] for p in q.recentProgress if SILVER_METRICS in p.get("observedMetrics", {})]
     assert sum(m["records"] for m in metrics) == topic.count()
     assert sum(m["valid_records"] for m in metrics) == spark.read.parquet(f"{work}/silver").count()
+
+
+def test_ingest_windows_across_out_of_order_batches(spark, odd):
+    from tidewater.streaming.stateful import window_counts, window_user_counts
+
+    topic = read_table(spark, odd, "topic_messages")
+    want = Counter(tuple(r) for r in stream_jobs.ingest_rate_windows(spark, odd).collect())
+    work = work_path(spark, "windows-order")
+    rows = topic.withColumn("_n", F.ntile(4).over(Window.orderBy(F.desc("timestamp"))))
+    for i in range(1, 5):
+        rows.where(F.col("_n") == i).drop("_n").coalesce(1).write.mode("append").parquet(f"{work}/src")
+    sink = UpdatesSink(f"{work}/out")
+    run_updates(window_user_counts(read_topic(spark, f"{work}/src", max_files_per_trigger=1)), sink, f"{work}/ckpt", "windows_order_test")
+    assert len(sink.updates(spark).select("_epoch").distinct().collect()) == 4
+    assert Counter(tuple(r) for r in window_counts(spark, sink).collect()) == want
