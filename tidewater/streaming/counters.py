@@ -63,13 +63,22 @@ class CounterSink:
     def _done_part(self) -> str:
         return COUNTS if self.counted else STATE
 
-    def _done(self, spark: SparkSession, before: int | None) -> list[int]:
-        return [e for e in epochs.complete_epochs(spark, self.root, self._done_part()) if before is None or e < before]
+    def _position(self, spark: SparkSession, before: int | None) -> tuple[int | None, list[int]]:
+        """The newest usable snapshot before ``before`` and the complete batches after it.
 
-    def _snapshot(self, spark: SparkSession, done: list[int]) -> int | None:
-        """The newest snapshot taken after a batch in ``done``."""
-        taken = [e for e in epochs.complete_epochs(spark, self.root, SNAPSHOT) if e in set(done)]
-        return taken[-1] if taken else None
+        Folder names are listed once; completion markers are checked only for
+        the batches after the snapshot (at most about ``compact_every`` of them),
+        so the cost per batch does not grow with the age of the stream.
+        """
+        done_part = self._done_part()
+        ids = [e for e in epochs.epoch_ids(spark, self.root, done_part) if before is None or e < before]
+        snap = None
+        for e in sorted((e for e in epochs.epoch_ids(spark, self.root, SNAPSHOT) if before is None or e < before), reverse=True):
+            if epochs.is_complete(spark, self.root, SNAPSHOT, e) and epochs.is_complete(spark, self.root, done_part, e):
+                snap = e
+                break
+        later = [e for e in ids if (snap is None or e > snap) and epochs.is_complete(spark, self.root, done_part, e)]
+        return snap, later
 
     def state_rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """State rows as of the complete batches before ``before`` (all when None).
@@ -77,13 +86,12 @@ class CounterSink:
         The newest snapshot (or the initial state) plus the accepted rows of
         the complete batches after it; a user's state is its newest row.
         """
-        done = self._done(spark, before)
         cols = ["user_id", *self.dims, "injection_timestamp"]
-        snap = self._snapshot(spark, done)
+        snap, later_ids = self._position(spark, before)
         if snap is None:
-            rows, later_ids = self.initial_state.select(*cols), done
+            rows = self.initial_state.select(*cols)
         else:
-            rows, later_ids = epochs.read_epoch(spark, self.root, SNAPSHOT, snap).select(*cols), [e for e in done if e > snap]
+            rows = epochs.read_epoch(spark, self.root, SNAPSHOT, snap).select(*cols)
         later = epochs.read_epochs(spark, self.root, STATE, later_ids)
         return rows if later is None else rows.unionByName(later.select(*cols))
 
@@ -96,10 +104,8 @@ class CounterSink:
         """
         if not self.compact_every:
             return
-        done = self._done(spark, epoch_id + 1)
-        snap = self._snapshot(spark, done)
-        since = [e for e in done if snap is None or e > snap]
-        if len(since) >= self.compact_every and epoch_id in done:
+        _, since = self._position(spark, epoch_id + 1)
+        if len(since) >= self.compact_every and epoch_id in since:
             epochs.write_epoch(current_state(self.state_rows(spark, epoch_id + 1)), self.root, SNAPSHOT, epoch_id)
 
     def counts_before(self, spark: SparkSession, epoch_id: int) -> DataFrame:

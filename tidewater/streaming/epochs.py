@@ -46,6 +46,23 @@ def is_complete(spark: SparkSession, root: str, part: str, epoch: int) -> bool:
     return bool(_complete_attempts(spark, epoch_path(root, part, epoch)))
 
 
+def epoch_ids(spark: SparkSession, root: str, part: str) -> list[int]:
+    """Ids of batches with any output folder for ``part`` (one listing, no completeness checks), ascending."""
+    fs, p = _fs(spark, f"{root.rstrip('/')}/{part}")
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return sorted(int(n[len("epoch="):]) for n in names if n.startswith("epoch="))
+
+
+def newest_complete(spark: SparkSession, root: str, part: str, candidates: list[int]) -> int | None:
+    """The greatest id in ``candidates`` whose ``part`` output is complete, checking from the top down."""
+    for e in sorted(candidates, reverse=True):
+        if is_complete(spark, root, part, e):
+            return e
+    return None
+
+
 def complete_epochs(spark: SparkSession, root: str, part: str) -> list[int]:
     """Ids of batches whose ``part`` output is complete, ascending."""
     fs, p = _fs(spark, f"{root.rstrip('/')}/{part}")
@@ -60,8 +77,8 @@ def complete_epochs(spark: SparkSession, root: str, part: str) -> list[int]:
 
 
 def latest_complete(spark: SparkSession, root: str, part: str, before: int | None = None) -> int | None:
-    ids = [e for e in complete_epochs(spark, root, part) if before is None or e < before]
-    return ids[-1] if ids else None
+    """The newest complete batch before ``before``; usually one check, as batches complete in order."""
+    return newest_complete(spark, root, part, [e for e in epoch_ids(spark, root, part) if before is None or e < before])
 
 
 def new_version_path(folder: str, prefix: str = "attempt") -> str:
