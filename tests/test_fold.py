@@ -149,3 +149,16 @@ def test_compacted_stream_equals_batch(spark, odd):
     from tidewater.streaming import epochs
 
     assert len(epochs.complete_epochs(spark, sink.root, "state_snapshot")) >= 2
+
+
+@pytest.mark.parametrize("kind", ["demographic", "geography"])
+def test_keyed_state_stream_equals_batch(spark, odd, kind):
+    from tidewater.session import work_path
+    from tidewater.streaming.counters import COUNTS, latest
+
+    work = work_path(spark, f"keyed-{kind}")
+    sink = stream_jobs.keyed_counter_stream(spark, odd, kind, stream_jobs.land_silver(spark, odd, work), work)
+    dims = counters.STATE_TABLES[kind][1]
+    assert Counter(tuple(r) for r in latest(spark, sink.root, COUNTS).collect()) == Counter(tuple(r) for r in counters.counts_final(spark, odd, kind).collect())
+    want = Counter(tuple(r) for r in counters.state_final(spark, odd, kind).select("user_id", *dims, "injection_timestamp").collect())
+    assert Counter(tuple(r) for r in sink.state(spark).select("user_id", *dims, "injection_timestamp").collect()) == want

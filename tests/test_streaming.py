@@ -103,3 +103,30 @@ def test_ingest_windows_across_out_of_order_batches(spark, odd):
     run_updates(window_user_counts(read_topic(spark, f"{work}/src", max_files_per_trigger=1)), sink, f"{work}/ckpt", "windows_order_test")
     assert len(sink.updates(spark).select("_epoch").distinct().collect()) == 4
     assert Counter(tuple(r) for r in window_counts(spark, sink).collect()) == want
+
+
+def test_dedupe_replayed_batch_is_written_once(spark, odd):
+    """A crash after a batch's rows are written but before the stream commits it replays the batch; it is skipped."""
+    from tidewater.streaming.stateful import ROWS
+
+    class CrashAfterFirst(UpdatesSink):
+        def __call__(self, batch, epoch_id):
+            super().__call__(batch, epoch_id)
+            if epoch_id == 0:
+                raise RuntimeError("stopped before the batch was committed")
+
+    topic = read_table(spark, odd, "topic_messages")
+    want = Counter(tuple(r) for r in stream_jobs.dedupe_redeliveries(spark, odd).collect())
+    work = work_path(spark, "dedupe-replay")
+    _stage(topic, f"{work}/src", 3)
+    stream = lambda: first_copies(read_topic(spark, f"{work}/src", max_files_per_trigger=1))
+    try:
+        run_updates(stream(), CrashAfterFirst(f"{work}/out"), f"{work}/ckpt", "dedupe_replay_test")
+    except Exception:
+        pass
+    sink = UpdatesSink(f"{work}/out")
+    run_updates(stream(), sink, f"{work}/ckpt", "dedupe_replay_test")
+    from tidewater.streaming import epochs
+
+    assert epochs.complete_epochs(spark, sink.root, ROWS) == [0, 1, 2]
+    assert Counter(tuple(r) for r in deduplicated(spark, sink).collect()) == want

@@ -1,0 +1,148 @@
+"""Counter streams whose per-user state lives in Spark's state store.
+
+``transformWithStateInPandas`` keeps, per customer, the version time and
+group currently counted, seeded from the stored state table.  For each
+micro-batch only the customers present in it are visited: their rows are
+folded batch by batch in ``batch_id`` order (newest row per batch by version
+time, then offset, then partition; accepted when the customer is unknown, the
+stored time is NULL, or the row is strictly newer) and every accepted version
+is emitted with the group it leaves.  A ``foreachBatch`` sink appends the
+accepted versions to the state table and merges their net signed changes into
+the counter table, batch-versioned as in :mod:`tidewater.streaming.counters`.
+Per micro-batch the work follows the batch, not the number of customers, and
+a retried batch re-runs from the previous committed state.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+from tidewater.operators import incremental as inc
+from tidewater.streaming import epochs
+from tidewater.streaming.counters import COUNTS, STATE, current_state
+from tidewater.streaming.hops import run_to_end
+
+
+def _value(v):
+    """A pandas cell as a plain Python value (NULL for NaN/NaT)."""
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    return v
+
+
+class NewestVersion(StatefulProcessor):
+    """Per customer: the counted version (dims and version time); emits accepted versions."""
+
+    def __init__(self, dims: list[str]):
+        self.dims = dims
+        self.schema = T.StructType([T.StructField(d, T.StringType()) for d in dims] + [T.StructField("injection_timestamp", T.TimestampType())])
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.version = handle.getValueState("version", self.schema)
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        r = initialState.iloc[0]
+        self.version.update(tuple(_value(r[c]) for c in [*self.dims, "injection_timestamp"]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        pdf = pdf.sort_values(["batch_id", "injection_timestamp", "offset", "partition"], ascending=[True, False, False, False])
+        newest = pdf.drop_duplicates("batch_id", keep="first")
+        cur = tuple(self.version.get()) if self.version.exists() else None
+        out = []
+        for r in newest.itertuples(index=False):
+            ts = _value(r.injection_timestamp)
+            stored = None if cur is None else cur[-1]
+            if cur is None or stored is None or (ts is not None and ts > stored):
+                new = tuple(_value(getattr(r, d)) for d in self.dims)
+                old = (None,) * len(self.dims) if cur is None else cur[:-1]
+                out.append((key[0], int(r.batch_id), *new, ts, *old, cur is None))
+                cur = (*new, ts)
+        if out:
+            self.version.update(cur)
+            cols = ["user_id", "batch_id", *[f"new_{d}" for d in self.dims], "new_injection_timestamp", *[f"old_{d}" for d in self.dims], "is_new"]
+            yield pd.DataFrame(out, columns=cols)
+
+    def close(self) -> None:
+        pass
+
+
+# The processor runs in Python workers; ship this module's code with it so
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def accepted_schema(dims: list[str]) -> str:
+    new = ", ".join(f"new_{d} string" for d in dims)
+    old = ", ".join(f"old_{d} string" for d in dims)
+    return f"user_id string, batch_id bigint, {new}, new_injection_timestamp timestamp, {old}, is_new boolean"
+
+
+class AcceptedSink:
+    """``foreachBatch`` function: append accepted versions to the state table, merge changes into the counts.
+
+    The state table holds each batch's accepted versions with the group each
+    left; a user's state is its newest accepted version, else its stored row.
+    """
+
+    def __init__(self, root: str, dims: list[str], initial_state: DataFrame):
+        self.root = root
+        self.dims = dims
+        self.initial_state = initial_state
+
+    def after_state_write(self, epoch_id: int) -> None:
+        """Called between the state write and the counts write of a batch."""
+
+    def __call__(self, accepted: DataFrame, epoch_id: int) -> None:
+        spark = accepted.sparkSession
+        # Exactly one action runs the micro-batch, so the keyed state commits
+        # once: a no-op write for a replay of a complete batch, otherwise the
+        # write of its accepted versions.  Counts are computed from the stored
+        # versions, not by running the batch again.
+        if epochs.is_complete(spark, self.root, COUNTS, epoch_id):
+            accepted.write.format("noop").mode("overwrite").save()
+            return
+        epochs.write_epoch(accepted, self.root, STATE, epoch_id)
+        stored = epochs.read_epoch(spark, self.root, STATE, epoch_id)
+        if stored.isEmpty():
+            return
+        self.after_state_write(epoch_id)
+        prev = epochs.latest_complete(spark, self.root, COUNTS, before=epoch_id)
+        counts = inc.recount(self.initial_state, self.dims) if prev is None else epochs.read_epoch(spark, self.root, COUNTS, prev)
+        epochs.write_epoch(inc.merge_counts(counts, inc.count_changes(stored, self.dims), self.dims), self.root, COUNTS, epoch_id)
+
+    def state(self, spark: SparkSession) -> DataFrame:
+        """Per-user state after the newest complete batch: the newest accepted row, else the stored row."""
+        ids = epochs.complete_epochs(spark, self.root, COUNTS)
+        cols = ["user_id", *self.dims, "injection_timestamp"]
+        rows = self.initial_state.select(*cols)
+        later = epochs.read_epochs(spark, self.root, STATE, ids)
+        if later is not None:
+            later = later.select("user_id", *[F.col(f"new_{d}").alias(d) for d in self.dims], F.col("new_injection_timestamp").alias("injection_timestamp"))
+        return current_state(rows if later is None else rows.unionByName(later))
+
+
+def run_keyed_counter(silver_stream: DataFrame, sink: AcceptedSink, checkpoint: str, name: str, available_now: bool = True):
+    """Fold a silver stream into keyed state and feed accepted versions to ``sink``."""
+    cols = ["user_id", "batch_id", *sink.dims, "injection_timestamp", "offset", "partition"]
+    rows = silver_stream.select(*cols)
+    init = sink.initial_state.select("user_id", *sink.dims, "injection_timestamp")
+    accepted = rows.groupBy("user_id").transformWithStateInPandas(
+        NewestVersion(sink.dims), accepted_schema(sink.dims), "Append", "None", initialState=init.groupBy("user_id")
+    )
+    w = accepted.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).queryName(name)
+    if available_now:
+        q = w.trigger(availableNow=True).start()
+        run_to_end(q)
+        return q
+    return w.start()

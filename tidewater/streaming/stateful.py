@@ -35,7 +35,12 @@ class UpdatesSink:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        if epochs.is_complete(spark, self.root, ROWS, epoch_id) or batch.isEmpty():
+        # Exactly one action runs the whole micro-batch, so the aggregation's
+        # state commits: a no-op write when the batch is already stored (a
+        # replay), otherwise the batch's own write (an empty batch writes an
+        # empty, complete folder).
+        if epochs.is_complete(spark, self.root, ROWS, epoch_id):
+            batch.write.format("noop").mode("overwrite").save()
             return
         epochs.write_epoch(batch.withColumn("_epoch", F.lit(epoch_id).cast("bigint")), self.root, ROWS, epoch_id)
 
