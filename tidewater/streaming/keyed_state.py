@@ -55,18 +55,25 @@ class NewestVersion(StatefulProcessor):
         self.version.update(tuple(_value(r[c]) for c in [*self.dims, "injection_timestamp"]))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        pdf = pdf.sort_values(["batch_id", "injection_timestamp", "offset", "partition"], ascending=[True, False, False, False])
-        newest = pdf.drop_duplicates("batch_id", keep="first")
-        cur = tuple(self.version.get()) if self.version.exists() else None
+        # A customer has few rows per micro-batch: fold plain tuples, not frames.
+        newest: dict[int, tuple] = {}
+        for pdf in rows:
+            cols = pdf[["batch_id", "injection_timestamp", "offset", "partition", *self.dims]]
+            for b, ts, off, part, *dims in cols.itertuples(index=False, name=None):
+                order = (_value(ts), off, part)
+                held = newest.get(b)
+                if held is None or (order[0] is not None and (held[0][0] is None or order > held[0])):
+                    newest[b] = (order, dims)
+        held_version = self.version.get()
+        cur = None if held_version is None else tuple(held_version)
         out = []
-        for r in newest.itertuples(index=False):
-            ts = _value(r.injection_timestamp)
+        for b in sorted(newest):
+            (ts, _, _), dims = newest[b]
             stored = None if cur is None else cur[-1]
             if cur is None or stored is None or (ts is not None and ts > stored):
-                new = tuple(_value(getattr(r, d)) for d in self.dims)
+                new = tuple(_value(v) for v in dims)
                 old = (None,) * len(self.dims) if cur is None else cur[:-1]
-                out.append((key[0], int(r.batch_id), *new, ts, *old, cur is None))
+                out.append((key[0], int(b), *new, ts, *old, cur is None))
                 cur = (*new, ts)
         if out:
             self.version.update(cur)
