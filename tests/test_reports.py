@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import model
-from tidewater.plans import audit, gold, jobs, pipeline, reports
+from tidewater.plans import audit, gold, jobs, refresh, reports
 from tidewater.session import work_path
 
 
@@ -112,10 +112,10 @@ def test_latency_percentiles_rank_bounds(spark, sf01, base):
 
 
 def test_audits_on_stored_tables(spark, sf01):
-    tables = pipeline.refresh_tables(spark, sf01, work_path(spark, "audit-test"))
+    tables = refresh.refresh_tables(spark, sf01, work_path(spark, "audit-test"))
     assert all(r.holds for r in audit.audit_invariants(tables).collect())
     names = [r.table_name for r in audit.audit_tables(tables).collect()]
-    assert names == sorted(pipeline.TABLE_NAMES)
+    assert names == sorted(refresh.TABLE_NAMES)
     neg = audit.audit_negative_latency(tables).first()
     assert (neg.min_latency, neg.negative_records) == (None, 0)
     rec = audit.audit_reconciliation(tables).first()

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import argparse
 
-from tidewater.plans import audit, counters, jobs, pipeline
+from tidewater.plans import audit, counters, jobs, refresh
 from tidewater.session import build_session
 from tidewater.streaming import jobs as stream_jobs
 
@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master)
     if args.command == "refresh":
-        for name, df in pipeline.refresh_tables(spark, args.input, args.output).items():
+        for name, df in refresh.refresh_tables(spark, args.input, args.output).items():
             print(f"{name}: {df.count()} rows")
     elif args.command == "audit":
         tables = jobs.stored_tables(spark, args.input)

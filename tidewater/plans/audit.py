@@ -3,7 +3,7 @@
 They report table sizes and freshness, repeated and missing keys, negative
 latencies and row counts side by side, and check the invariants that hold once
 the streams have drained.  Each takes the dictionary of stored tables built by
-:func:`tidewater.plans.pipeline.refresh_tables`.
+:func:`tidewater.plans.refresh.refresh_tables`.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import components, shape
 from tidewater.operators.parse import parse_records, silver_table
-from tidewater.plans import audit, gold, history, pipeline, reports, topic_checks
+from tidewater.plans import audit, gold, history, refresh, reports, topic_checks
 from tidewater.session import work_path
 from tidewater.sources import responses
 from tidewater.streaming import epochs
@@ -304,7 +304,7 @@ def version_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Refresh the nine stored tables below a fresh work folder."""
-    return pipeline.refresh_tables(spark, folder, work_path(spark, "tables"))
+    return refresh.refresh_tables(spark, folder, work_path(spark, "tables"))
 
 
 def audit_tables(spark: SparkSession, folder: str) -> DataFrame:
