@@ -50,9 +50,9 @@ def newest_per_batch(rows: DataFrame, columns: list[str]) -> DataFrame:
     return latest_per_key(r, ["user_id", "batch_id"], newest_in_batch_order())
 
 
-def latest_in_batch(rows: DataFrame, batch_id: int, dims: list[str]) -> DataFrame:
+def latest_in_batch(rows: DataFrame, batch_id: int | Column, dims: list[str]) -> DataFrame:
     """The newest row of each user within one batch, narrowed to key, dims and version time."""
-    one = rows.where(F.col("batch_id") == F.lit(batch_id))
+    one = rows.where(F.col("batch_id") == (batch_id if isinstance(batch_id, Column) else F.lit(batch_id)))
     return newest_per_batch(one, dims).select("user_id", *dims, "injection_timestamp")
 
 

@@ -129,7 +129,8 @@ def first_batch_id(spark: SparkSession, folder: str) -> int:
 
 
 def _batch_newest(spark: SparkSession, folder: str, batch_id: int | None) -> DataFrame:
-    b = first_batch_id(spark, folder) if batch_id is None else batch_id
+    # Without a given batch, the least batch id is a scalar subquery inside the plan.
+    b = read_table(spark, folder, BATCH_OFFSETS).agg(F.min("batch_id")).scalar() if batch_id is None else batch_id
     rows = counter_rows(spark, folder, "demographic")
     return inc.latest_in_batch(rows, b, DEMOGRAPHIC_DIMS)
 
