@@ -25,7 +25,8 @@ def test_chain_star_and_random_edges(spark, tmp_path):
     got = connected_components(spark.createDataFrame(edges, "a long, b long"), str(tmp_path / "w")).collect()
     assert dict(map(tuple, got)) == _least(edges)
     assert len(got) == len(_least(edges))
-    assert len(list((tmp_path / "w").iterdir())) <= 10
+    rounds = len(list((tmp_path / "w").iterdir())) - 1
+    assert rounds <= 16  # twice the logarithm of the longest chain, which has 300 links
 
 
 def test_no_edges(spark, tmp_path):
