@@ -119,7 +119,9 @@ def _link_counts(members: DataFrame, threshold: float, work: str) -> DataFrame:
         inner = core[~asks]
         return pa.table({"id": np.concatenate([ids[asks], ids[~asks][inner]]), "more": np.concatenate([linked.sum(1), linked.sum(0)[inner]]).astype(np.int64)})
 
-    more = whole.unionByName(outer).groupBy("component", "i", "j").applyInArrow(compare, "id long, more long").groupBy("id").agg(F.sum("more").alias("more"))
+    # Without its own shuffle, all tiles of a group would stay where the join on component put them.
+    tiles = whole.unionByName(outer).repartition("component", "i", "j")
+    more = tiles.groupBy("component", "i", "j").applyInArrow(compare, "id long, more long").groupBy("id").agg(F.sum("more").alias("more"))
     inside = F.when(F.col("core"), F.col("n") - F.col("n_outer") - 1).otherwise(0)
     return sized.join(more, "id", "left").select("id", "component", (inside + F.coalesce("more", F.lit(0))).cast("long").alias("n_links"))
 
