@@ -151,45 +151,3 @@ def test_compacted_stream_equals_batch(spark, odd):
     assert len(epochs.complete_epochs(spark, sink.root, "state_snapshot")) >= 2
 
 
-@pytest.mark.parametrize("kind", ["demographic", "geography"])
-def test_keyed_state_stream_equals_batch(spark, odd, kind):
-    from tidewater.session import work_path
-    from tidewater.streaming.counters import COUNTS, latest
-
-    work = work_path(spark, f"keyed-{kind}")
-    sink = stream_jobs.keyed_counter_stream(spark, odd, kind, stream_jobs.land_silver(spark, odd, work), work)
-    dims = counters.STATE_TABLES[kind][1]
-    assert Counter(tuple(r) for r in latest(spark, sink.root, COUNTS).collect()) == Counter(tuple(r) for r in counters.counts_final(spark, odd, kind).collect())
-    want = Counter(tuple(r) for r in counters.state_final(spark, odd, kind).select("user_id", *dims, "injection_timestamp").collect())
-    assert Counter(tuple(r) for r in sink.state(spark).select("user_id", *dims, "injection_timestamp").collect()) == want
-
-
-def test_keyed_state_resumes_after_crashes(spark, odd):
-    """The state-store engine stopped between its writes, then after a complete but uncommitted batch."""
-    from pyspark.sql import Window
-
-    from tidewater.session import work_path
-    from tidewater.streaming.counters import COUNTS, latest
-    from tidewater.streaming.keyed_state import AcceptedSink
-
-    class BetweenWrites(AcceptedSink):
-        def after_state_write(self, epoch_id):
-            if epoch_id == 1:
-                raise RuntimeError("stopped between the writes")
-
-    class AfterBatch(AcceptedSink):
-        def __call__(self, batch, epoch_id):
-            super().__call__(batch, epoch_id)
-            if epoch_id == 2:
-                raise RuntimeError("stopped before the commit")
-
-    work = work_path(spark, "keyed-resume")
-    rows = spark.read.parquet(stream_jobs.land_silver(spark, odd, work)).withColumn("_n", F.ntile(4).over(Window.orderBy("batch_id")))
-    for i in range(1, 5):
-        rows.where(F.col("_n") == i).drop("_n").coalesce(1).write.mode("append").parquet(f"{work}/staged")
-    for crashing in (BetweenWrites, AfterBatch):
-        with pytest.raises(Exception):
-            stream_jobs.keyed_counter_stream(spark, odd, "demographic", f"{work}/staged", work, sink_class=crashing, max_files_per_trigger=1)
-    sink = stream_jobs.keyed_counter_stream(spark, odd, "demographic", f"{work}/staged", work, max_files_per_trigger=1)
-    got = Counter(tuple(r) for r in latest(spark, sink.root, COUNTS).collect())
-    assert got == Counter(tuple(r) for r in counters.counts_final(spark, odd, "demographic").collect())

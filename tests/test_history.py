@@ -1,5 +1,7 @@
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from tidewater.operators.parse import SILVER_COLUMNS
 from tidewater.plans import history, jobs
 
@@ -64,3 +66,11 @@ def test_change_values_are_text(spark):
     parsed = parse_records(df, clock=F.lit(None).cast("timestamp"))
     got = {r.field: (r.old_value, r.new_value) for r in history.field_changes(parsed).collect()}
     assert got == {"age": ("30", "31"), "latitude": ("0.00001", "12.25")}
+
+
+def test_plain_decimals(spark):
+    from tidewater.plans.history import plain_decimal
+
+    values = {1e30: "1" + "0" * 30 + ".0", 1e-14: "0.00000000000001", -1.25e-5: "-0.0000125", 12345678.5: "12345678.5", 1.5e8: "150000000.0", 12.5: "12.5", -0.5: "-0.5", 0.0: "0.0"}
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", plain_decimal(F.col("v")).alias("t")).collect()
+    assert {r.v: r.t for r in rows} == values

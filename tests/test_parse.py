@@ -80,3 +80,23 @@ def test_edge_case_values(spark):
     got = [r[0] for r in df.orderBy("offset").select(rejection_reason("value")).collect()]
     assert got[:9] == ["empty", "empty", "not_object", "not_object", "missing_key", "not_object", "not_object", "missing_key", "not_object"]
     assert got[9:] == [None] * 6
+
+
+def test_text_that_only_looks_like_json_or_a_number(spark):
+    """The payloads are made up for this test."""
+    from tidewater.operators.parse import flatten_payload, decoded_records, rejection_reason
+
+    record = '{"login": {"uuid": "a"}, "location": {"coordinates": {"latitude": "%s", "longitude": "%s"}}}'
+    texts = ["{'login':{'uuid':'a'}}", record % ("12.5d", "0x1p3"), record % ("-12.5", " 1e1 ")]
+    df = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "i int, value binary")
+    assert [r[0] for r in df.orderBy("i").select(rejection_reason()).collect()] == ["not_object", None, None]
+    flat = decoded_records(df, ["i"]).select("i", *flatten_payload("_p")).orderBy("i").collect()
+    assert [(r.latitude, r.longitude) for r in flat[1:]] == [(None, None), (-12.5, 10.0)]
+
+
+def test_key_with_a_final_newline_is_an_anomaly(spark):
+    from tidewater.plans.reports import UUID_PATTERN
+
+    key = "0a1b2c3d-0000-4000-8000-0123456789ab"
+    got = spark.createDataFrame([(key,), (key + "\n",)], "k string").select(F.col("k").rlike(UUID_PATTERN)).collect()
+    assert [r[0] for r in got] == [True, False]

@@ -69,8 +69,8 @@ def test_customer_reports(spark, sf01, base):
             emails[r.email.strip().lower()].add(u)
     want = {e: sorted(us) for e, us in emails.items() if len(us) >= 2}
     assert {r.normalized_email: r.user_ids for r in reports.customers_sharing_email(customers).collect()} == want
-    uuid = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")
-    keys = Counter(r.user_id for r in rows if not uuid.match(r.user_id))
+    uuid = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}")
+    keys = Counter(r.user_id for r in rows if not uuid.fullmatch(r.user_id))
     assert {r.user_id: r.rows for r in reports.key_anomalies(parsed).collect()} == dict(keys)
 
 

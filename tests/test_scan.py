@@ -28,3 +28,11 @@ def test_prefix_scan_matches_brute_force(spark):
         want = (max((v for _, v in before), default=None), len(before), max(before, default=None))
         assert got[(k, o)] == want
         assert got_next[(k, o)] == min(after, default=None)
+
+
+def test_no_frame_ends_with_the_partition(spark, capsys):
+    """Such a frame is computed anew for every row, which a key with many rows can't afford."""
+    df = spark.range(10).select(F.lit(1).alias("k"), "id")
+    prefix_scan(df, ["k"], [F.col("id")], F.expr("id div 3"), {"next": ("min", F.col("id"))}, following=True).explain()
+    plan = capsys.readouterr().out
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan

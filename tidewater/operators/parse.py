@@ -92,21 +92,24 @@ LINEAGE_COLUMNS = ["topic", "partition", "offset", "batch_id"]
 INTEGER_PATHS = ["location.street.number", "dob.age", "registered.age"]
 # Payload paths holding decimal text that the silver table reads as a number.
 NUMERIC_TEXT_PATHS = ["location.coordinates.latitude", "location.coordinates.longitude"]
+# A cast alone would also read type suffixes and hexadecimal floats.
+DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def decode_payload(value: Column | str = "value") -> Column:
     """Binary (or text) value -> payload struct; a non-object or empty value gives a struct of NULLs or NULL."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.from_json(v.cast("string"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 def is_object(text: Column) -> Column:
     """True when the text holds one complete JSON object (text after it is ignored).
 
     The permissive record parse keeps the fields it read before a syntax error,
-    so a truncated record can still show a key; this check rejects it.
+    so a truncated record can still show a key; this check rejects it.  Text with
+    single quotes is not JSON.
     """
-    return F.json_object_keys(text).isNotNull()
+    return F.from_json(text, "map<string, string>", {"allowSingleQuotes": "false"}).isNotNull()
 
 
 def is_valid(payload: Column, complete: Column) -> Column:
@@ -154,7 +157,8 @@ def flatten_payload(payload: Column | str) -> list[Column]:
         if name == "street_info":
             c = street_info(_leaf(payload, "location.street.number"), _leaf(payload, "location.street.name"))
         elif path in NUMERIC_TEXT_PATHS:
-            c = _leaf(payload, path).try_cast("double")
+            text = _leaf(payload, path)
+            c = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
         else:
             c = _leaf(payload, path)
         out.append(c.alias(name))

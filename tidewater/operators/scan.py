@@ -55,15 +55,15 @@ def prefix_scan(
     # Both branches start from ``base`` and need it partitioned by (keys, chunk),
     # so the shuffle feeding them is the same exchange and can be reused.
     d = base
-    if following:
-        frame_in, frame_chunk = (1, Window.unboundedFollowing), (1, Window.unboundedFollowing)
-    else:
-        frame_in, frame_chunk = (Window.unboundedPreceding, -1), (Window.unboundedPreceding, -1)
-    w_in = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(*frame_in)
+    # Later rows are the earlier ones of the reversed order.  A frame that ends with
+    # the partition would be computed anew for every row.
+    turned = (lambda c: c.desc()) if following else (lambda c: c.asc())
+    earlier_rows = (Window.unboundedPreceding, -1)
+    w_in = Window.partitionBy(*keys, "_chunk").orderBy(*map(turned, order)).rowsBetween(*earlier_rows)
     for n in names:
         d = d.withColumn(f"_in_{n}", _agg(aggs[n][0], F.col(f"_v_{n}")).over(w_in))
     totals = base.groupBy(*keys, "_chunk").agg(*[_agg(aggs[n][0], F.col(f"_v_{n}")).alias(f"_t_{n}") for n in names])
-    w_chunk = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(*frame_chunk)
+    w_chunk = Window.partitionBy(*keys).orderBy(turned(F.col("_chunk"))).rowsBetween(*earlier_rows)
     earlier = totals.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys],
         F.col("_chunk").alias("_k_chunk"),

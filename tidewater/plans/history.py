@@ -66,12 +66,21 @@ def customer_history(parsed: DataFrame) -> DataFrame:
     return v.withColumn("full_name", full_name("first_name", "last_name")).select(*HISTORY_COLUMNS)
 
 
+def plain_decimal(number: Column) -> Column:
+    """A double's shortest exact text without an exponent: 1.0E30 is a one and thirty zeros."""
+    text = number.cast("string")
+    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(?:0|(\d+))E(-?\d+)$", i)
+    sign, digits = part(1), F.concat(part(2), part(3))
+    exponent = F.when(text.contains("E"), part(4).try_cast("int")).otherwise(F.lit(0))
+    whole = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), F.lit("0"))
+    rest = F.substring(whole, exponent + 2, F.length(whole))
+    large = F.concat(sign, F.substring(whole, F.lit(1), exponent + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), F.greatest(-exponent - 1, F.lit(0))), digits)
+    return F.when(~text.contains("E"), text).when(exponent < 0, small).otherwise(large)
+
+
 def _as_text(c: Column, dtype: str) -> Column:
-    if dtype == "double":
-        s = c.cast("string")
-        plain = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,12)").cast("string"), "0+$", ""), "\\.$", ".0")
-        return F.when(s.contains("E"), plain).otherwise(s)
-    return c.cast("string")
+    return plain_decimal(c) if dtype == "double" else c.cast("string")
 
 
 def field_changes(parsed: DataFrame) -> DataFrame:

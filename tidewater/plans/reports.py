@@ -19,7 +19,7 @@ from tidewater.plans import gold
 TEXT_TYPES = ("string",)
 FREQUENCY_COLUMNS = ["gender", "title", "nationality", "id_name", "timezone_offset"]
 DEFAULT_AS_OF = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
-UUID_PATTERN = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UUID_PATTERN = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\\z"
 
 
 def instant(ts: dt.datetime):
