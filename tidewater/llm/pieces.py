@@ -35,7 +35,7 @@ SPACE = "▁"
 GIANT = 65_536
 CHUNK = 8_192
 LONG_WORD = 200
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -84,7 +84,7 @@ class PieceModel:
         """Whether ``piece`` can follow ``before``; with an empty ``before``, whether it can begin a text."""
         known = self.fitting.get((before, piece))
         if known is None:
-            if len(self.fitting) > 4 * KNOWN_WORDS:
+            if len(self.fitting) > 2 * KNOWN_WORDS:
                 self.fitting.clear()
             known = self.fitting[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
         return known

@@ -25,7 +25,7 @@ from tidewater.llm.words import slices
 
 CHUNK = 50_000
 OVERLAP = 256
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 _GAPS = frozenset(" \t\n\v\f\r")
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 #: The same words as a regular expression, for Spark SQL functions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
