@@ -52,6 +52,13 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs, giant, chunk):
         assert r.back == (r.text or "")
 
 
+def test_decoding_of_null_empty_and_broken_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    lone_byte = 3 + 0xC3  # half of a two-byte character
+    df = spark.createDataFrame([(None,), ([],), ([264],), ([264, lone_byte],)], "ids array<int>").coalesce(1)
+    assert [r[0] for r in df.select(pieces.decode(F.col("ids"), path)).collect()] == [None, "", "a", "a\ufffd"]
+
+
 @pytest.mark.parametrize("chunk, overlap", [(1 << 30, 10), (100, 10)])
 def test_token_counts_equal_the_library(docs, chunk, overlap):
     from tokenizers import Tokenizer

@@ -24,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
@@ -142,7 +143,32 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray) -> str:
         table = self.bytes
-        return b"".join([table[i] for i in ids.tolist()]).decode(errors="replace")[1:]
+        return b"".join([table[i] for i in ids.tolist()]).decode(errors="replace").removeprefix(" ")
+
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        """Texts of many id lists at once, copied from one buffer that holds all pieces."""
+        sizes = np.array([len(b) for b in self.bytes])
+        ids, counts = lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+        begin = (np.cumsum(sizes) - sizes)[ids]
+        length = sizes[ids]
+        ends = np.cumsum(counts)
+        first = (ends - counts)[counts > 0]
+        source = np.frombuffer(b"".join(self.bytes) + b" ", np.uint8)
+        first = first[(source[begin[first]] == 32) & (length[first] > 0)]
+        begin[first] += 1  # the space that encoding puts before every text
+        length[first] -= 1
+        stop = np.concatenate([[0], np.cumsum(length)])
+        data = source[np.repeat(begin - stop[:-1], length) + np.arange(stop[-1])]
+        offsets = stop[np.concatenate([[0], ends])]
+        try:
+            data.tobytes().decode()
+            whole = not ((data[offsets[offsets < len(data)]] & 0xC0) == 0x80).any()
+        except UnicodeDecodeError:
+            whole = False
+        if not whole:
+            return pa.array([None if x.values is None else self.decode(x.values.to_numpy()) for x in lists], pa.string())
+        texts = pa.Array.from_buffers(pa.string(), len(lists), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+        return pc.if_else(lists.is_valid(), texts, pa.scalar(None, pa.string()))
 
     def states(self, text: str, cut: int) -> list[State]:
         """Every piece that ends at the cut or crosses it."""
@@ -239,6 +265,6 @@ def decode(ids: Column, model_file: str) -> Column:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _loaded(model)
         for batch in batches:
-            yield pa.array([None if x.values is None else pieces.decode(x.values.to_numpy(zero_copy_only=False)) for x in batch], pa.string())
+            yield pa.concat_arrays([pieces.decode_all(batch.slice(at, 500)) for at in range(0, max(1, len(batch)), 500)])
 
     return texts(ids)
