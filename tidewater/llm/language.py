@@ -107,8 +107,10 @@ def fit(labelled: DataFrame, text: str, language: str, key: str, sample: int = S
         found, farthest = _clustered(x[x.any(axis=1)], centroids) if x.any() else (np.zeros((0, FEATURES)), np.zeros(0))
         return pa.table({"language": [table["language"][0].as_py()] * len(found), "centroid": [c.tolist() for c in found], "farthest": farthest}, pa.schema([("language", pa.string()), ("centroid", pa.list_(pa.float64())), ("farthest", pa.float64())]))
 
-    sizes = rows.groupBy("language").agg(F.count(F.lit(1)).alias("rows")).select(F.struct("language", "rows").alias("its"))
-    some = rows.join(sizes, F.col("language") == F.col("its.language")).where(F.pmod("place", F.lit(1 << 32)) * F.col("its.rows") <= F.lit(float(sample << 32)))
+    # The sample is cut before any shuffle: only its texts meet in one task per language.
+    sizes = rows.groupBy("language").count().collect()
+    its_rows = F.coalesce(*[F.when(F.col("language") == name, F.lit(n)) for name, n in sizes], F.lit(0))
+    some = rows.where(F.pmod("place", F.lit(1 << 32)) * its_rows <= F.lit(float(sample << 32)))
     learned = sorted(some.select("language", "text").groupBy("language").applyInArrow(cluster, "language string, centroid array<double>, farthest double").collect())
     return LanguageModel(idf, [r.language for r in learned], np.array([r.centroid for r in learned], np.float32).reshape(-1, FEATURES), np.array([r.farthest for r in learned]))
 
