@@ -11,13 +11,13 @@ from its first boundary's states to its last boundary's.  The matrices combine
 associatively under (max, +), which fixes the state at every cut, and each chunk
 is then traced back on its own.
 
-Pieces never continue past a space, so ordinary texts are encoded word by word and
-each different word once.
+Pieces never continue past a space, so ordinary texts are encoded word by word: all
+different words of a slice of texts are merged together, one merge of each at a time.
 """
 
 from __future__ import annotations
 
-import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -30,14 +30,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 from sentencepiece import SentencePieceProcessor
 
-from tidewater.llm.words import slices
+from tidewater.llm.words import mixed, range_hashes, slices
 
 SPACE = "▁"
 GIANT = 65_536
 CHUNK = 8_192
 LONG_WORD = 200
-KNOWN_WORDS = 200_000
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+KNOWN_FITS = 400_000
+# Words are merged in tables of these widths, so that short words don't carry the length of long ones.
+WIDTHS = [6, 10, 16, 32, 64]
 
 
 class State(NamedTuple):
@@ -64,8 +65,24 @@ class PieceModel:
         for b, i in enumerate(self.byte_ids):
             self.bytes[i] = bytes([b])
         self.fitting: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, bytes] = {}
-        self.last: dict[str, str] = {}
+
+        # A symbol is a piece id or, for a character that is no piece, its code point behind all ids.
+        self.size = len(ids)
+        self.symbols = np.arange(self.size, self.size + sys.maxunicode + 2, dtype=np.int32)
+        for p, i in self.ids.items():
+            if len(p) == 1:
+                self.symbols[ord(p)] = i
+        symbol = lambda p: int(self.symbols[ord(p)]) if len(p) == 1 else self.ids.get(p)
+        pairs = {}
+        for p, i in self.ids.items():
+            for cut in range(1, len(p)):
+                a, b = symbol(p[:cut]), symbol(p[cut:])
+                if a is not None and b is not None:
+                    pairs[a << 32 | b] = i
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.joined = np.array([pairs[k] for k in sorted(pairs)], np.int32)
+        self.merit = np.full(self.size + 1, -np.inf, np.float32)  # the last entry stands for no piece
+        self.merit[list(self.ids.values())] = list(self.scores.values())
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging the best-scored neighbours first."""
@@ -85,61 +102,99 @@ class PieceModel:
         """Whether ``piece`` can follow ``before``; with an empty ``before``, whether it can begin a text."""
         known = self.fitting.get((before, piece))
         if known is None:
-            if len(self.fitting) > 2 * KNOWN_WORDS:
+            if len(self.fitting) > KNOWN_FITS:
                 self.fitting.clear()
             known = self.fitting[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
         return known
 
-    def to_ids(self, pieces: list[str]) -> bytes:
+    def to_ids(self, pieces: list[str]) -> np.ndarray:
         out: list[int] = []
         for p in pieces:
             i = self.ids.get(p)
             out += [i] if i is not None else [self.byte_ids[b] for b in p.encode()]
-        return np.array(out, np.int32).tobytes()
-
-    def word(self, text: str) -> bytes:
-        """Ids of one word.
-
-        Every prefix has one encoding, so its last piece is all there is to keep, and
-        words that begin alike share the work.
-        """
-        if len(text) > LONG_WORD:
-            return self.to_ids(self.scanned(text, CHUNK))
-        last = self.last
-        if len(last) > 2 * KNOWN_WORDS:
-            last.clear()
-        last[""] = ""
-        done = len(text)
-        while text[:done] not in last:
-            done -= 1
-        for end in range(done + 1, len(text) + 1):
-            for start in range(end - 1, max(0, end - self.longest) - 1, -1):
-                piece = text[start:end]
-                if (piece in self.ids or end - start == 1) and self.fits(last[text[:start]], piece):
-                    last[text[:end]] = piece
-                    break
-        pieces, end = [], len(text)
-        while end:
-            pieces.append(last[text[:end]])
-            end -= len(pieces[-1])
-        return self.to_ids(pieces[::-1])
-
-    def encode(self, text: str, giant: int = GIANT, chunk: int = CHUNK) -> bytes:
-        """Ids of a whole text as 32-bit integers."""
-        if not text:
-            return b""
-        text = SPACE + text.replace(" ", SPACE)
-        if len(text) > giant:
-            return self.to_ids(self.scanned(text, chunk))
-        out = []
-        for w in _WORD.findall(text):
-            ids = self.known.get(w)
-            if ids is None:
-                if len(self.known) > KNOWN_WORDS:
-                    self.known.clear()
-                ids = self.known[w] = self.word(w)
-            out.append(ids)
-        return b"".join(out)
+        return np.array(out, np.int32)
+
+    def pair(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The piece that two neighbouring symbols merge into, or ``size`` if there is none."""
+        keys = a.astype(np.int64) << 32 | b
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == keys, self.joined[at], self.size)
+
+    def merged_words(self, table: np.ndarray) -> np.ndarray:
+        """Merge the best-scored neighbours of every row until none is left; rows are symbols padded with the padding symbol."""
+        out = np.full_like(table, self.symbols[-1])
+        rows, pairs = np.arange(len(table)), self.pair(table[:, :-1], table[:, 1:])
+        while len(rows):
+            merit = self.merit[pairs] if pairs.shape[1] else np.full((len(rows), 1), -np.inf)
+            top = merit.argmax(axis=1)
+            going = merit[np.arange(len(rows)), top] > -np.inf
+            if not going.all():
+                out[rows[~going], : table.shape[1]] = table[~going]
+                rows, table, pairs, top = rows[going], table[going], pairs[going], top[going]
+            if not len(rows):
+                break
+            each, width = np.arange(len(rows)), table.shape[1] - 1
+            table[each, top] = pairs[each, top]
+            stays = np.ones(table.shape, bool)
+            stays[each, top + 1] = False
+            table = table[stays].reshape(len(each), width)
+            pairs = pairs[stays[:, 1:]].reshape(len(each), width - 1)
+            left, right = np.flatnonzero(top > 0), np.flatnonzero(top < width - 1)
+            pairs[left, top[left] - 1] = self.pair(table[left, top[left] - 1], table[left, top[left]])
+            pairs[right, top[right]] = self.pair(table[right, top[right]], table[right, top[right] + 1])
+        return out
+
+    def flat_ids(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of symbols, and how many each has: a character that is no piece has one for every byte."""
+        others, which = np.unique(symbols[symbols >= self.size], return_inverse=True)
+        spelled = [[self.byte_ids[b] for b in chr(c - self.size).encode()] for c in others.tolist()]
+        lengths = np.array([len(x) for x in spelled], np.int64)
+        begin, count = symbols.astype(np.int64), np.ones(len(symbols), np.int64)
+        begin[symbols >= self.size] = (self.size + np.cumsum(lengths) - lengths)[which]
+        count[symbols >= self.size] = lengths[which]
+        source = np.concatenate([np.arange(self.size), *spelled]).astype(np.int32)
+        return source[ranges(begin, count)], count
+
+    def encode(self, texts: list[str], giant: int = GIANT, chunk: int = CHUNK) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of whole texts one after another, and how many each text has."""
+        spaced = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
+        code = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)
+        lengths = np.array([len(t) for t in spaced], np.int64)
+        stop = np.cumsum(lengths)
+        space = code == ord(SPACE)
+        begins = space.copy()
+        begins[1:] &= ~space[:-1]
+        for i in np.flatnonzero(lengths > giant):
+            begins[stop[i] - lengths[i] : stop[i]] = False
+        begins[(stop - lengths)[lengths > 0]] = True
+        start = np.flatnonzero(begins)
+        end = np.append(start[1:], len(code))[: len(start)]
+        _, first, word = np.unique(range_hashes(mixed(code + np.uint64(1)), start, end), return_index=True, return_inverse=True)
+        start, size = start[first], (end - start)[first]
+
+        found, owner, lower = [], [], 0
+        for width in WIDTHS:
+            some = np.flatnonzero((size > lower) & (size <= width))
+            lower = width
+            at = start[some, None] + np.arange(width)
+            inside = np.arange(width) < size[some, None]
+            table = np.where(inside, self.symbols[code[np.minimum(at, len(code) - 1)]], self.symbols[-1]) if len(some) else np.zeros((0, width), np.int32)
+            table = self.merged_words(table)
+            filled = table != self.symbols[-1]
+            ids, count = self.flat_ids(table[filled])
+            found.append(ids)
+            owner.append(np.repeat(np.repeat(some, filled.sum(axis=1)), count))
+        for i in np.flatnonzero(size > lower):
+            text = code[start[i] : start[i] + size[i]].tobytes().decode("utf-32-le")
+            found.append(self.to_ids(self.scanned(text, chunk) if len(text) > LONG_WORD else self.merged(text)))
+            owner.append(np.full(len(found[-1]), i))
+        ids, owner = np.concatenate(found), np.concatenate(owner)
+        ids = ids[np.argsort(owner, kind="stable")]
+        count = np.bincount(owner, minlength=len(size))
+        begin = np.cumsum(count) - count
+        total = np.concatenate([[0], np.cumsum(count[word])])
+        bounds = total[np.searchsorted(np.flatnonzero(begins), np.concatenate([[0], stop]))]
+        return ids[ranges(begin[word], count[word])], np.diff(bounds)
 
     def decode(self, ids: np.ndarray) -> str:
         table = self.bytes
@@ -158,7 +213,7 @@ class PieceModel:
         begin[first] += 1  # the space that encoding puts before every text
         length[first] -= 1
         stop = np.concatenate([[0], np.cumsum(length)])
-        data = source[np.repeat(begin - stop[:-1], length) + np.arange(stop[-1])]
+        data = source[ranges(begin, length)]
         offsets = stop[np.concatenate([[0], ends])]
         try:
             data.tobytes().decode()
@@ -227,6 +282,12 @@ class PieceModel:
         return pieces[::-1]
 
 
+def ranges(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` consecutive positions from each ``begin``, one after another."""
+    stop = np.cumsum(count)
+    return np.repeat(begin - (stop - count), count) + np.arange(stop[-1] if len(stop) else 0)
+
+
 def combined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Max-plus product: the best weight from each state of ``a`` over the shared boundary to each state of ``b``."""
     return (a[:, :, None] + b[None]).max(axis=1)
@@ -246,12 +307,14 @@ def encode(text: Column, model_file: str, giant: int = GIANT, chunk: int = CHUNK
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _loaded(model)
         for batch in batches:
-            found = []
+            found, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
             for part in slices(batch):
                 whole, ends = part.data.tobytes(), part.offsets.tolist()
-                found += [pieces.encode(whole[a:b].decode(), giant, chunk) for a, b in zip(ends, ends[1:])]
-            offsets = np.concatenate([[0], np.cumsum([len(f) // 4 for f in found])]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
+                own, count = pieces.encode([whole[a:b].decode() for a, b in zip(ends, ends[1:])], giant, chunk)
+                found.append(own)
+                counts.append(count)
+            offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
 
     return ids(text)
 

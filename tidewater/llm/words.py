@@ -94,7 +94,8 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def _range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of values."""
     power, inverse = _power_tables(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[: len(values)], out=total[1:])
@@ -103,7 +104,7 @@ def _range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.
 
 def hashes(text: Text, of: Spans, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of each run's bytes; ``lower`` makes A-Z equal to a-z."""
-    return _range_hashes((_LOWER_VALUES if lower else _BYTE_VALUES)[text.data], of.start, of.end)
+    return range_hashes((_LOWER_VALUES if lower else _BYTE_VALUES)[text.data], of.start, of.end)
 
 
 def window_hashes(keys: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +112,7 @@ def window_hashes(keys: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.nd
     if len(keys) < size:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     start = np.flatnonzero(owner[: len(keys) - size + 1] == owner[size - 1 :])
-    return start, _range_hashes(keys, start, start + size)
+    return start, range_hashes(keys, start, start + size)
 
 
 def repeated(keys: np.ndarray) -> np.ndarray:
