@@ -56,11 +56,11 @@ def latest_in_batch(rows: DataFrame, batch_id: int | Column, dims: list[str]) ->
     return newest_per_batch(one, dims).select("user_id", *dims, "injection_timestamp")
 
 
-def accept_updates(batch_newest: DataFrame, state: DataFrame, dims: list[str], narrow_state: bool = False) -> DataFrame:
+def accept_updates(batch_newest: DataFrame, state: DataFrame, dims: list[str], narrow_state: bool = False, version: str = "injection_timestamp") -> DataFrame:
     """Compare one batch's newest rows with stored state; keep the new and strictly newer ones.
 
-    Returns ``user_id``, ``new_*`` and ``old_*`` for each dim and the version
-    time, and ``is_new`` (user absent from state).  State grows with users, so
+    Returns ``user_id``, ``new_*`` and ``old_*`` for each dim and the ``version``
+    column, by which rows are compared, and ``is_new`` (user absent from state).  State grows with users, so
     it is joined by shuffle on ``user_id``, never broadcast blindly; adaptive
     execution may still broadcast it when the run-time size allows.  With
     ``narrow_state`` (a micro-batch touching few users) the state is first
@@ -71,26 +71,26 @@ def accept_updates(batch_newest: DataFrame, state: DataFrame, dims: list[str], n
     if narrow_state:
         state = state.join(batch_newest.select("user_id"), "user_id", "left_semi")
     new = batch_newest.select(
-        "user_id", *[F.col(d).alias(f"new_{d}") for d in dims], F.col("injection_timestamp").alias("new_injection_timestamp")
+        "user_id", *[F.col(d).alias(f"new_{d}") for d in dims], F.col(version).alias(f"new_{version}")
     )
     old = state.select(
         F.col("user_id").alias("_old_user"),
         *[F.col(d).alias(f"old_{d}") for d in dims],
-        F.col("injection_timestamp").alias("old_injection_timestamp"),
+        F.col(version).alias(f"old_{version}"),
         F.lit(True).alias("_in_state"),
     )
     j = new.join(old, new["user_id"] == old["_old_user"], "left")
     accepted = j.where(
         F.col("_in_state").isNull()
-        | F.col("old_injection_timestamp").isNull()
-        | (F.col("new_injection_timestamp") > F.col("old_injection_timestamp"))
+        | F.col(f"old_{version}").isNull()
+        | (F.col(f"new_{version}") > F.col(f"old_{version}"))
     )
     return accepted.select(
         "user_id",
         *[f"new_{d}" for d in dims],
-        "new_injection_timestamp",
+        f"new_{version}",
         *[f"old_{d}" for d in dims],
-        "old_injection_timestamp",
+        f"old_{version}",
         F.col("_in_state").isNull().alias("is_new"),
     )
 

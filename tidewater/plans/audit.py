@@ -120,3 +120,30 @@ def audit_invariants(tables: dict[str, DataFrame]) -> DataFrame:
         F.struct(F.lit("no_negative_counts").alias("invariant"), (neg_bad == 0).alias("holds")),
     )
     return base.select(F.explode(checks).alias("c")).select("c.invariant", "c.holds")
+
+
+# Customers on which the two stored per-user state tables disagree.
+STORED_STATE_SQL = """
+SELECT user_id,
+  CASE WHEN g.g IS NULL THEN 'missing_in_geography' WHEN d.d IS NULL THEN 'missing_in_demographics'
+       WHEN d.t IS NULL OR g.t IS NULL THEN 'no_version' ELSE 'version_differs' END AS issue,
+  d.t AS demographic_timestamp, g.t AS geography_timestamp
+FROM (SELECT user_id, injection_timestamp AS t, 1 AS d FROM demographic_state) d
+FULL JOIN (SELECT user_id, injection_timestamp AS t, 1 AS g FROM geography_state) g USING (user_id)
+WHERE d.d IS NULL OR g.g IS NULL OR d.t IS NULL OR g.t IS NULL OR d.t <> g.t
+"""
+
+
+def audit_stored_state(demographic: DataFrame, geography: DataFrame) -> DataFrame:
+    """Users missing from one of the two state tables, or held there without a version or at different ones."""
+    side = lambda df, name: df.select("user_id", F.struct(F.col("injection_timestamp").alias("t")).alias(name))
+    both = side(demographic, "_d").join(side(geography, "_g"), "user_id", "full_outer")
+    d, g = F.col("_d.t"), F.col("_g.t")
+    issue = (
+        F.when(F.col("_g").isNull(), "missing_in_geography")
+        .when(F.col("_d").isNull(), "missing_in_demographics")
+        .when(d.isNull() | g.isNull(), "no_version")
+        .when(d != g, "version_differs")
+    )
+    found = both.select("user_id", issue.alias("issue"), d.alias("demographic_timestamp"), g.alias("geography_timestamp"))
+    return found.where(F.col("issue").isNotNull())

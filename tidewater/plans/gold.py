@@ -79,3 +79,11 @@ def demographics(customers: DataFrame) -> DataFrame:
 def geography(customers: DataFrame) -> DataFrame:
     """Current customers by country, state and city."""
     return group_counts(customers, GEOGRAPHY_DIMS)
+
+
+def changed_customers(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of ``after`` that ``before`` lacks or holds with other values; ``change`` is 'added' or 'replaced'."""
+    row = F.struct(*CUSTOMER_COLUMNS)
+    old = before.select(F.col("user_id").alias("_user"), row.alias("_old"))
+    both = after.join(old, F.col("user_id") == F.col("_user"), "left").where(~row.eqNullSafe(F.col("_old")))
+    return both.select(F.when(F.col("_user").isNull(), "added").otherwise("replaced").alias("change"), *CUSTOMER_COLUMNS)

@@ -8,14 +8,15 @@ Every job takes ``(spark, folder)`` where ``folder`` holds the input tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import components, shape
 from tidewater.operators.parse import parse_records, silver_table
-from tidewater.plans import audit, gold, history, refresh, reports, topic_checks
-from tidewater.session import work_path
+from tidewater.plans import audit, gold, history, monitoring, refresh, reports, topic_checks
+from tidewater.session import lasting_path, work_path
 from tidewater.sources import responses
 from tidewater.streaming import epochs
-from tidewater.sources.tables import API_RESPONSES, BATCH_OFFSETS, TOPIC_MESSAGES, read_table, store
+from tidewater.sources.tables import API_RESPONSES, BATCH_OFFSETS, COUNTER_COMMITS, DEMOGRAPHIC_STATE, GEOGRAPHY_STATE, TOPIC_MESSAGES, publish_table, read_table, store
 
 
 def parsed_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,26 +73,46 @@ def refresh_view(df: DataFrame, root: str) -> DataFrame:
     the view (see :func:`tidewater.streaming.epochs.new_version_path`), so a
     refresh replaces the view for readers without deleting the old files.
     """
+    return store(df, epochs.new_version_path(root, "version"))
+
+
+def refresh_named(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
+    """Refresh the lasting view ``name`` of an input folder.
+
+    Its table in the catalog is called like its folder, with ``_`` for ``-``, and shows
+    the new version from then on.
+    """
+    root = lasting_path(spark, name, folder)
     path = epochs.new_version_path(root, "version")
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    stored = store(df, path)
+    publish_table(spark, root.rsplit("/", 1)[-1].replace("-", "_"), path)
+    return stored
 
 
 def current_customers_view(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the stored current-customer table and return it."""
-    return refresh_view(current_customers(spark, folder), work_path(spark, "gold_customers"))
+    return refresh_named(spark, folder, "gold_customers", current_customers(spark, folder))
 
 
 def profile_quality_view(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the stored profile-quality table (from the stored customers) and return it."""
     customers = current_customers_view(spark, folder)
-    return refresh_view(gold.profile_quality(customers), work_path(spark, "gold_data_quality"))
+    return refresh_named(spark, folder, "gold_data_quality", gold.profile_quality(customers))
 
 
 def processing_latency_view(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the stored latency table (from the stored customers) and return it."""
     customers = current_customers_view(spark, folder)
-    return refresh_view(gold.processing_latency(customers), work_path(spark, "gold_pipeline_metrics"))
+    return refresh_named(spark, folder, "gold_pipeline_metrics", gold.processing_latency(customers))
+
+
+def customer_refresh(spark: SparkSession, folder: str, last: str = "2026-03-16 00:00:00+00:00") -> DataFrame:
+    """Refresh the stored customers, and return those added or replaced since the refresh at ``last``."""
+    parsed = stored_parsed_records(spark, folder)
+    known = parsed.where(F.col("processing_timestamp") <= F.lit(last).cast("timestamp"))
+    before = refresh_named(spark, folder, "gold_customers", gold.current_customers(known))
+    after = refresh_named(spark, folder, "gold_customers", gold.current_customers(parsed))
+    return gold.changed_customers(before, after)
 
 
 # --- topic and offset-log checks -----------------------------------------------------------
@@ -276,6 +297,26 @@ def shared_contact_components(spark: SparkSession, folder: str) -> DataFrame:
     return components.shared_contact_components(customers, work)
 
 
+def customer_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Current customers by country, gender and age group, with all subtotals."""
+    return monitoring.customer_dashboard(current_customers(spark, folder))
+
+
+def regression_alerts(spark: SparkSession, folder: str, margin: float = 0.2) -> DataFrame:
+    """Days on which data quality or latency got clearly worse than in the week before."""
+    return monitoring.regression_alerts(_topic(spark, folder), parsed_records(spark, folder), margin)
+
+
+def counter_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds from each micro-batch's clock until each counter had applied it."""
+    return monitoring.counter_lag(read_table(spark, folder, BATCH_OFFSETS), read_table(spark, folder, COUNTER_COMMITS))
+
+
+def audit_stored_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers on which the two stored per-user state tables disagree."""
+    return audit.audit_stored_state(read_table(spark, folder, DEMOGRAPHIC_STATE), read_table(spark, folder, GEOGRAPHY_STATE))
+
+
 # --- history -------------------------------------------------------------------------------
 
 

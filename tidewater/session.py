@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -62,3 +63,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/tidewater/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_path(spark: SparkSession, name: str, folder: str) -> str:
+    """The folder that keeps ``name`` for one input folder between runs and sessions.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, not in the part of
+    it that Spark sets aside for one application.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{shared.rstrip('/')}/tidewater/{name}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"

@@ -10,6 +10,7 @@ API_RESPONSES = "api_responses"
 BATCH_OFFSETS = "batch_offsets"
 DEMOGRAPHIC_STATE = "demographic_state"
 GEOGRAPHY_STATE = "geography_state"
+COUNTER_COMMITS = "counter_commits"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -48,6 +49,15 @@ def register_table(spark: SparkSession, name: str, path: str, comment: str | Non
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'{clause}")
 
 
+def publish_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make the table ``name`` show the Parquet files at ``path``; readers of the name see the old files or the new ones, whole."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+
+
 def ensure_tables(spark: SparkSession, namespace: str, root: str) -> None:
     """Create the namespace and the empty state and counter tables below ``root`` if they are missing."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{root.rstrip('/')}/{namespace}.db'")

@@ -1,15 +1,18 @@
 """Streaming counters: per-user state and grouped counts, updated per micro-batch.
 
 The sink receives each micro-batch of silver rows through ``foreachBatch``.
-It folds the batch's logical batches (the offset log's ``batch_id``; the
-micro-batch id when there is none) into the stored state in ascending order,
-upserts the state, merges the net signed changes into the counter table and
+It folds the batch's logical batches (the offset log's ``batch_id``, or the
+micro-batch id of a stream without a log) into the stored state, upserts the state, merges the net signed changes into the counter table and
 drops groups that fall to zero.  Empty batches are skipped.
 
-State is append-only: an accepted version is always strictly newer than the
-stored one, so each batch appends just its accepted rows and a user's current
-state row is the one with the greatest ``injection_timestamp`` (NULL oldest)
-over the initial state and every complete batch.  A batch writes rows in
+State rows carry a version: the record's clock, then its batch, offset and
+partition, ordered as a fold of the batches in ascending order would choose
+between equal clocks.  So the answer does not depend on how the stream cuts or
+orders its micro-batches.
+
+State is append-only: each batch appends just its accepted rows, and a user's
+current state row is the one with the greatest version over the initial state
+and every complete batch.  A batch writes rows in
 proportion to its own size, and reads only the state rows of its own users
 (a semi-join on the batch's keys).  The counter table is small (one row per
 group) and is written whole per batch.  Outputs are versioned by micro-batch
@@ -20,7 +23,7 @@ is redone and applied once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import incremental as inc
@@ -32,13 +35,34 @@ STATE, COUNTS, SNAPSHOT = "state", "counts", "state_snapshot"
 DEFAULT_COMPACT_EVERY = 64
 
 
+def _version(earlier, offset, partition) -> Column:
+    return F.struct(
+        "injection_timestamp",
+        earlier.cast("bigint").alias("earlier"),
+        offset.cast("bigint").alias("offset"),
+        partition.cast("int").alias("partition"),
+    )
+
+
+def record_version() -> Column:
+    """Greater for the row that wins: the later clock, then the earlier batch, the greater offset and partition."""
+    return _version(-F.col("batch_id"), F.col("offset"), F.col("partition"))
+
+
+def initial_version() -> Column:
+    """The version of a row that was stored before the first batch: it wins every tie."""
+    return _version(F.lit(1), F.lit(None), F.lit(None))
+
+
 class CounterSink:
     """``foreachBatch`` function keeping ``state`` and ``counts`` for one set of dimensions.
 
     ``initial_state`` (``user_id``, dims, ``injection_timestamp``) is the state
     before the first batch.  ``derive`` turns silver rows into rows holding
     the dims (for example adding ``age_group``).  With ``counted=False`` only
-    the state is kept.
+    the state is kept.  ``logged`` rows bring the ``batch_id`` of the offset log,
+    and those outside every logged range are left out; otherwise each micro-batch
+    is a batch.
     """
 
     def __init__(
@@ -49,6 +73,7 @@ class CounterSink:
         derive=None,
         counted: bool = True,
         compact_every: int | None = DEFAULT_COMPACT_EVERY,
+        logged: bool = True,
     ):
         self.root = root
         self.dims = dims
@@ -56,6 +81,7 @@ class CounterSink:
         self.derive = derive
         self.counted = counted
         self.compact_every = compact_every
+        self.logged = logged
 
     def after_state_write(self, epoch_id: int) -> None:
         """Called between the state write and the counts write of a batch."""
@@ -86,10 +112,10 @@ class CounterSink:
         The newest snapshot (or the initial state) plus the accepted rows of
         the complete batches after it; a user's state is its newest row.
         """
-        cols = ["user_id", *self.dims, "injection_timestamp"]
+        cols = ["user_id", *self.dims, "version"]
         snap, later_ids = self._position(spark, before)
         if snap is None:
-            rows = self.initial_state.select(*cols)
+            rows = self.initial_state.select("user_id", *self.dims, initial_version().alias("version"))
         else:
             rows = epochs.read_epoch(spark, self.root, SNAPSHOT, snap).select(*cols)
         later = epochs.read_epochs(spark, self.root, STATE, later_ids)
@@ -121,17 +147,16 @@ class CounterSink:
         if batch.isEmpty():
             return
         rows = self.derive(batch) if self.derive else batch
-        rows = rows.withColumn("batch_id", F.coalesce(F.col("batch_id"), F.lit(epoch_id).cast("bigint"))).persist()
+        rows = rows.where(F.col("batch_id").isNotNull()) if self.logged else rows.withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
+        rows = rows.persist()
         try:
-            candidates = inc.newest_over_batches(rows, self.dims)
+            candidates = inc.newest_over_batches(rows, self.dims).withColumn("version", record_version())
             # Only the batch's users matter; their newest stored row is their state.
             touched = self.state_rows(spark, before=epoch_id).join(candidates.select("user_id"), "user_id", "left_semi")
             state = current_state(touched)
-            accepted = inc.accept_updates(candidates, state, self.dims).persist()
+            accepted = inc.accept_updates(candidates, state, self.dims, version="version").persist()
             try:
-                upserts = accepted.select(
-                    "user_id", *[F.col(f"new_{d}").alias(d) for d in self.dims], F.col("new_injection_timestamp").alias("injection_timestamp")
-                )
+                upserts = accepted.select("user_id", *[F.col(f"new_{d}").alias(d) for d in self.dims], F.col("new_version").alias("version"))
                 epochs.write_epoch(upserts, self.root, STATE, epoch_id)
                 self.after_state_write(epoch_id)
                 if self.counted:
@@ -145,13 +170,13 @@ class CounterSink:
 
 
 def current_state(state_rows: DataFrame) -> DataFrame:
-    """Each user's newest state row: greatest ``injection_timestamp``, NULL oldest."""
-    return latest_per_key(state_rows, ["user_id"], [F.col("injection_timestamp").desc_nulls_last()])
+    """Each user's state row of the greatest version."""
+    return latest_per_key(state_rows, ["user_id"], [F.col("version").desc()])
 
 
 def sink_state(spark: SparkSession, sink: CounterSink) -> DataFrame:
     """The per-user state after the newest complete batch."""
-    return current_state(sink.state_rows(spark))
+    return current_state(sink.state_rows(spark)).select("user_id", *sink.dims, "version.injection_timestamp")
 
 
 def latest(spark: SparkSession, root: str, part: str, fallback: DataFrame | None = None) -> DataFrame:
