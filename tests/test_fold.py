@@ -96,7 +96,8 @@ def test_single_batch_step_and_merge(spark, sf01):
 def test_current_customers_stream_matches_batch_on_distinct_clocks(spark, odd):
     batch = {r.user_id: r for r in gold.current_customers(counters.counter_rows(spark, odd, "geography")).collect()}
     stream = {r.user_id: r for r in stream_jobs.current_customers_stream(spark, odd).collect()}
-    assert set(stream) <= set(batch)
+    in_batches = {r.user_id for r in counters.counter_rows(spark, odd, "geography").where("batch_id is not null").select("user_id").collect()}
+    assert set(stream) == in_batches
     differ = [u for u in stream if stream[u].injection_timestamp != batch[u].injection_timestamp]
     assert differ == []
 
@@ -151,3 +152,11 @@ def test_compacted_stream_equals_batch(spark, odd):
     assert len(epochs.complete_epochs(spark, sink.root, "state_snapshot")) >= 2
 
 
+def test_one_batch_decodes_only_its_own_records(spark, odd):
+    b = counters.first_batch_id(spark, odd)
+    got = {(r.user_id, r.gender, r.age_group, r.nationality, r.injection_timestamp) for r in counters.latest_in_batch(spark, odd).collect()}
+    rows = counters.counter_rows(spark, odd, "demographic").where(F.col("batch_id") == b)
+    want = {r.user_id: r for r in sorted(rows.collect(), key=lambda r: (r.injection_timestamp, r.offset, r.partition))}
+    assert got == {(r.user_id, r.gender, r.age_group, r.nationality, r.injection_timestamp) for r in want.values()}
+    plan = counters.latest_in_batch(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("from_json") < plan.index("LeftSemi")  # the plan prints its last step first

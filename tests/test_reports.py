@@ -114,6 +114,14 @@ def test_latency_percentiles_rank_bounds(spark, sf01, base):
 def test_audits_on_stored_tables(spark, sf01):
     tables = refresh.refresh_tables(spark, sf01, work_path(spark, "audit-test"))
     assert all(r.holds for r in audit.audit_invariants(tables).collect())
+    counts = tables["gold_demographics"]
+    broken = {
+        "gold_demographics": counts.withColumn("customer_count", counts["customer_count"] + 1),
+        "gold_geography": tables["gold_geography"].withColumn("customer_count", -tables["gold_geography"]["customer_count"]),
+        "gold_data_quality": tables["gold_data_quality"].limit(1),
+    }
+    for name, df in broken.items():
+        assert not all(r.holds for r in audit.audit_invariants(tables | {name: df}).collect())
     names = [r.table_name for r in audit.audit_tables(tables).collect()]
     assert names == sorted(refresh.TABLE_NAMES)
     neg = audit.audit_negative_latency(tables).first()

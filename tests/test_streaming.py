@@ -58,7 +58,7 @@ def test_dedupe_independent_of_batches(spark, odd):
         rows.where(F.col("_n") == i).drop("_n").coalesce(1).write.mode("append").parquet(f"{work}/src")
     sink = UpdatesSink(f"{work}/out")
     run_updates(first_copies(read_topic(spark, f"{work}/src", max_files_per_trigger=1)), sink, f"{work}/ckpt", "dedupe_order_test")
-    assert Counter(tuple(r) for r in deduplicated(spark, sink).collect()) == want
+    assert Counter(tuple(r) for r in deduplicated(spark, sink, topic).collect()) == want
 
 
 def test_ingest_windows_brute_force(spark, odd):
@@ -129,4 +129,4 @@ def test_dedupe_replayed_batch_is_written_once(spark, odd):
     from tidewater.streaming import epochs
 
     assert epochs.complete_epochs(spark, sink.root, ROWS) == [0, 1, 2]
-    assert Counter(tuple(r) for r in deduplicated(spark, sink).collect()) == want
+    assert Counter(tuple(r) for r in deduplicated(spark, sink, topic).collect()) == want

@@ -1,7 +1,8 @@
 """Command line: refresh the stored tables, print the audits, or show one job's result.
 
     python -m tidewater refresh INPUT_FOLDER OUTPUT_FOLDER
-    python -m tidewater audit INPUT_FOLDER
+    python -m tidewater audit OUTPUT_FOLDER
+    python -m tidewater stream INPUT_FOLDER STREAM_FOLDER
     python -m tidewater show JOB INPUT_FOLDER [--rows N]
 
 ``JOB`` is the name of a job function in :mod:`tidewater.plans.jobs`,
@@ -41,8 +42,11 @@ def main(argv: list[str] | None = None) -> None:
     r = sub.add_parser("refresh", help="build the nine stored tables below OUTPUT_FOLDER")
     r.add_argument("input")
     r.add_argument("output")
-    a = sub.add_parser("audit", help="refresh the stored tables in the checkpoint folder and print the audits")
-    a.add_argument("input")
+    a = sub.add_parser("audit", help="audit the stored tables below OUTPUT_FOLDER as they are")
+    a.add_argument("output")
+    t = sub.add_parser("stream", help="read new records into the tables and counters kept below STREAM_FOLDER")
+    t.add_argument("input")
+    t.add_argument("root")
     s = sub.add_parser("show", help="run one job and print its first rows")
     s.add_argument("job")
     s.add_argument("input")
@@ -54,10 +58,12 @@ def main(argv: list[str] | None = None) -> None:
         for name, df in refresh.refresh_tables(spark, args.input, args.output).items():
             print(f"{name}: {df.count()} rows")
     elif args.command == "audit":
-        tables = jobs.stored_tables(spark, args.input)
+        tables = refresh.read_tables(spark, args.output)
         for fn in AUDITS:
             print(fn.__name__)
             fn(tables).show(truncate=False)
+    elif args.command == "stream":
+        stream_jobs.live_counters(spark, args.input, args.root).groupBy("counter").sum("customer_count").show()
     else:
         find_job(args.job)(spark, args.input).show(args.rows, truncate=False)
 

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import incremental as inc
+from tidewater.operators.parse import parse_records
 from tidewater.plans.gold import DEMOGRAPHIC_DIMS, GEOGRAPHY_DIMS
 from tidewater.plans.jobs import parsed_records, stored_parsed_records
 from tidewater.streaming import epochs
 from tidewater.session import work_path
-from tidewater.sources.tables import BATCH_OFFSETS, DEMOGRAPHIC_STATE, GEOGRAPHY_STATE, read_table, store
+from tidewater.sources.tables import BATCH_OFFSETS, DEMOGRAPHIC_STATE, GEOGRAPHY_STATE, TOPIC_MESSAGES, read_table, store
 
 STATE_TABLES = {"demographic": (DEMOGRAPHIC_STATE, DEMOGRAPHIC_DIMS), "geography": (GEOGRAPHY_STATE, GEOGRAPHY_DIMS)}
 
@@ -128,11 +129,22 @@ def first_batch_id(spark: SparkSession, folder: str) -> int:
     return read_table(spark, folder, BATCH_OFFSETS).agg(F.min("batch_id")).first()[0]
 
 
+def records_in(topic: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Topic records within the given offset ranges, so that only those are decoded.
+
+    One batch has one range per partition of the topic.
+    """
+    r = ranges.select(F.col("topic").alias("_topic"), F.col("partition").alias("_partition"), "start_offset", "end_offset")
+    same = (topic["topic"] == r["_topic"]) & (topic["partition"] == r["_partition"])
+    return topic.join(r, same & (topic["offset"] >= r["start_offset"]) & (topic["offset"] < r["end_offset"]), "left_semi")
+
+
 def _batch_newest(spark: SparkSession, folder: str, batch_id: int | None) -> DataFrame:
-    # Without a given batch, the least batch id is a scalar subquery inside the plan.
-    b = read_table(spark, folder, BATCH_OFFSETS).agg(F.min("batch_id")).scalar() if batch_id is None else batch_id
-    rows = counter_rows(spark, folder, "demographic")
-    return inc.latest_in_batch(rows, b, DEMOGRAPHIC_DIMS)
+    b = first_batch_id(spark, folder) if batch_id is None else batch_id
+    log = read_table(spark, folder, BATCH_OFFSETS).where(F.col("batch_id") == b)
+    topic = records_in(read_table(spark, folder, TOPIC_MESSAGES), log)
+    rows = parse_records(topic).withColumn("batch_id", F.lit(b).cast("bigint"))
+    return inc.latest_in_batch(inc.demographic_rows(rows), b, DEMOGRAPHIC_DIMS)
 
 
 def latest_in_batch(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:

@@ -33,6 +33,11 @@ def stored_parsed_records(spark: SparkSession, folder: str) -> DataFrame:
     return store(parsed_records(spark, folder), work_path(spark, "users_silver"))
 
 
+def unclocked_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows for jobs that use neither batch nor batch clock, and so don't need the offset log."""
+    return parse_records(read_table(spark, folder, TOPIC_MESSAGES))
+
+
 def silver_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Parse, validate and flatten every topic record into the typed silver table."""
     return silver_table(parsed_records(spark, folder))
@@ -242,17 +247,17 @@ def top_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_users(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty customers with most parsed records."""
-    return reports.hot_users(stored_parsed_records(spark, folder))
+    return reports.hot_users(store(unclocked_records(spark, folder).select("user_id"), work_path(spark, "keys")))
 
 
 def new_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Customers first seen per UTC day."""
-    return reports.new_customers_daily(stored_parsed_records(spark, folder))
+    return reports.new_customers_daily(store(unclocked_records(spark, folder).select("user_id", "injection_timestamp"), work_path(spark, "keys")))
 
 
 def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per UTC day and overall."""
-    return reports.approx_distinct_users(parsed_records(spark, folder))
+    return reports.approx_distinct_users(unclocked_records(spark, folder))
 
 
 def latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,7 +277,7 @@ def batch_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Customer keys that are empty, padded or not lower-case UUIDs."""
-    return reports.key_anomalies(parsed_records(spark, folder))
+    return reports.key_anomalies(unclocked_records(spark, folder))
 
 
 def snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,17 +360,18 @@ def audit_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with more than one silver row."""
-    return audit.audit_duplicate_keys(stored_tables(spark, folder))
+    return audit.audit_duplicate_keys({"users_silver": unclocked_records(spark, folder)})
 
 
 def audit_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Records without a customer key, after and before validation."""
-    return audit.audit_null_keys(stored_tables(spark, folder))
+    return audit.audit_null_keys({"users_silver": unclocked_records(spark, folder), "users_bronze": _topic(spark, folder)})
 
 
 def audit_negative_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Negative latencies after and before clamping."""
-    return audit.audit_negative_latency(stored_tables(spark, folder))
+    customers = store(current_customers(spark, folder).select("user_id", "injection_timestamp", "processing_timestamp"), work_path(spark, "clocks"))
+    return audit.audit_negative_latency({"gold_customers": customers, "gold_pipeline_metrics": gold.processing_latency(customers)})
 
 
 def audit_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,3 +55,8 @@ def refresh_tables(spark: SparkSession, folder: str, out: str) -> dict[str, Data
         counts_name = "gold_demographics" if kind == "demographic" else "gold_geography"
         t[counts_name] = store(inc.recount(state, dims), f"{out}/{counts_name}")
     return t
+
+
+def read_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+    """The stored tables below ``out`` as they are."""
+    return {name: spark.read.parquet(f"{out.rstrip('/')}/{name}") for name in TABLE_NAMES}

@@ -51,23 +51,24 @@ class UpdatesSink:
 def first_copies(topic_stream: DataFrame) -> DataFrame:
     """Per published record (key, value, timestamp; NULLs equal): the copy with the least partition, then offset.
 
-    Values are compared through their SHA-256 digest and length.  The minimum
+    Values are compared through their SHA-256 digest and length, and only the place of
+    the copy is kept in state, not its value.  The minimum
     only ever improves, so the result does not depend on batch boundaries or
     arrival order.
     """
     s = topic_stream.withColumn("_digest", F.sha2(F.col("value"), 256)).withColumn("_len", F.length("value"))
-    best = F.min(F.struct("partition", "offset", "value", "topic", "timestampType")).alias("_w")
+    best = F.min(F.struct("partition", "offset", "topic")).alias("_w")
     return s.groupBy(*IDENTITY).agg(best)
 
 
-def deduplicated(spark: SparkSession, sink: UpdatesSink) -> DataFrame:
-    """The deduplicated raw table: the seven topic columns of each record's first copy."""
+def deduplicated(spark: SparkSession, sink: UpdatesSink, raw: DataFrame) -> DataFrame:
+    """The rows of ``raw`` that are their record's first copy, each once."""
     u = sink.updates(spark)
     if u is None:
         return spark.createDataFrame([], TOPIC_SCHEMA)
-    flat = u.select(*IDENTITY, "_w.partition", "_w.offset", "_w.value", "_w.topic", "_w.timestampType")
-    best = latest_per_key(flat, IDENTITY, [F.col("partition").asc(), F.col("offset").asc()])
-    return best.select(*TOPIC_COLUMNS)
+    places = u.groupBy(*IDENTITY).agg(F.min("_w").alias("_w")).select("_w.topic", "_w.partition", "_w.offset")
+    place = ["topic", "partition", "offset"]
+    return raw.join(places, place, "left_semi").dropDuplicates(place).select(*TOPIC_COLUMNS)
 
 
 def window_user_counts(topic_stream: DataFrame) -> DataFrame:
