@@ -32,6 +32,24 @@ def test_no_python_in_gold_plans(spark, odd):
         assert not any(p in _plan(df) for p in PYTHON_EVAL)
 
 
+def test_keys_are_those_of_the_silver_table(spark, odd, sf01):
+    from tidewater.operators.parse import keyed_records
+
+    for folder in (odd, sf01):
+        topic = read_table(spark, folder, "topic_messages")
+        keys, whole = keyed_records(topic), parse_records(topic).select("user_id", "injection_timestamp")
+        assert keys.exceptAll(whole).isEmpty() and whole.exceptAll(keys).isEmpty()
+        assert "gender" not in _plan(keys)
+
+
+def test_response_bodies_are_not_shuffled(spark, odd):
+    from tidewater.plans import jobs
+
+    for df in (jobs.ingest_counts(spark, odd), jobs.response_errors(spark, odd)):
+        above_scan = _plan(df).split("Exchange hashpartitioning(response_id")[0]
+        assert "body" not in above_scan
+
+
 def test_age_groups_and_null_label(spark):
     df = spark.createDataFrame([(a,) for a in (-3, 17, 18, 25, 26, 35, 36, 50, 51, None)], "age int")
     got = [r[0] for r in df.select(age_group("age")).collect()]

@@ -61,6 +61,29 @@ def test_dedupe_independent_of_batches(spark, odd):
     assert Counter(tuple(r) for r in deduplicated(spark, sink, topic).collect()) == want
 
 
+def test_streams_resume_in_the_folder_of_an_earlier_run(spark, odd):
+    work = work_path(spark, "resume")
+    tables = {name: read_table(spark, odd, name) for name in ("topic_messages", "batch_offsets", "demographic_state")}
+    for name in ("batch_offsets", "demographic_state"):
+        tables[name].write.parquet(f"{work}/in/{name}.parquet")
+    late = F.col("offset") % 3 == 0
+    tables["topic_messages"].where(~late).write.parquet(f"{work}/in/topic_messages.parquet")
+    runs = [stream_jobs.dedupe_redeliveries, stream_jobs.ingest_rate_windows, stream_jobs.demographics_stream]
+    for job in runs:
+        job(spark, f"{work}/in", f"{work}/{job.__name__}")
+    tables["topic_messages"].where(late).write.mode("append").parquet(f"{work}/in/topic_messages.parquet")
+    for job in runs:
+        want = Counter(tuple(r) for r in job(spark, odd).collect())
+        assert Counter(tuple(r) for r in job(spark, f"{work}/in", f"{work}/{job.__name__}").collect()) == want, job.__name__
+    assert spark.read.parquet(f"{work}/demographics_stream/users_bronze").count() == tables["topic_messages"].count()
+
+
+def test_ingest_windows_of_an_empty_topic(spark):
+    from tidewater.streaming.stateful import window_counts
+
+    assert window_counts(spark, UpdatesSink(work_path(spark, "no-windows"))).collect() == []
+
+
 def test_ingest_windows_brute_force(spark, odd):
     topic = read_table(spark, odd, "topic_messages")
     want = defaultdict(lambda: [0, 0, set()])

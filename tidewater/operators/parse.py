@@ -51,6 +51,9 @@ PAYLOAD_SCHEMA = _struct(
     ("nat", S),
 )
 
+# Enough of the record for jobs that need its key alone.
+KEY_SCHEMA = _struct(("login", _struct(("uuid", S))))
+
 # Silver columns in table order, with the payload path each one reads.
 SILVER_MAPPING: list[tuple[str, str | None]] = [
     ("gender", "gender"),
@@ -96,10 +99,10 @@ NUMERIC_TEXT_PATHS = ["location.coordinates.latitude", "location.coordinates.lon
 DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
-def decode_payload(value: Column | str = "value") -> Column:
+def decode_payload(value: Column | str = "value", schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
     """Binary (or text) value -> payload struct; a non-object or empty value gives a struct of NULLs or NULL."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.from_json(v.cast("string"), schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 def is_object(text: Column) -> Column:
@@ -121,7 +124,7 @@ def rejection_reason(value: Column | str = "value") -> Column:
     """Why a record fails validation: 'empty', 'not_object' or 'missing_key'; NULL when it is valid."""
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
-    key = decode_payload(v).getField("login").getField("uuid")
+    key = decode_payload(v, KEY_SCHEMA).getField("login").getField("uuid")
     return (
         F.when(v.isNull() | (F.length(v) == 0), F.lit("empty"))
         .when(~is_object(text), F.lit("not_object"))
@@ -129,14 +132,15 @@ def rejection_reason(value: Column | str = "value") -> Column:
     )
 
 
-def decoded_records(messages: DataFrame, keep: list[str]) -> DataFrame:
+def decoded_records(messages: DataFrame, keep: list[str], schema: T.StructType = PAYLOAD_SCHEMA) -> DataFrame:
     """Decode each value once: columns ``keep`` plus ``_p`` (payload struct) and ``_obj`` (complete object).
 
     The decode sits in a generator so that the optimizer cannot duplicate the
-    JSON parse into every later reference.
+    JSON parse into every later reference.  The generator also hides which fields
+    are used, so jobs that need few of them pass a smaller ``schema``.
     """
     text = F.col("value").cast("string")
-    d = F.struct(decode_payload(F.col("value")).alias("p"), is_object(text).alias("obj"))
+    d = F.struct(decode_payload(F.col("value"), schema).alias("p"), is_object(text).alias("obj"))
     out = messages.select(*keep, F.explode(F.array(d)).alias("_d"))
     return out.select(*keep, F.col("_d.p").alias("_p"), F.col("_d.obj").alias("_obj"))
 
@@ -245,6 +249,12 @@ def parse_records(
     return stamped.select(*SILVER_COLUMNS, *LINEAGE_COLUMNS)
 
 
+def keyed_records(messages: DataFrame) -> DataFrame:
+    """``user_id`` and ``injection_timestamp`` of every valid record, as in the silver table, without decoding the rest."""
+    decoded = decoded_records(messages, ["timestamp"], KEY_SCHEMA).where(is_valid(F.col("_p"), F.col("_obj")))
+    return decoded.select(F.col("_p.login.uuid").alias("user_id"), F.col("timestamp").alias("injection_timestamp"))
+
+
 def silver_table(parsed: DataFrame) -> DataFrame:
     """Project parsed rows to the 29 silver columns."""
     return parsed.select(*SILVER_COLUMNS)

@@ -46,10 +46,14 @@ def current_customers(parsed: DataFrame) -> DataFrame:
     return customer_projection(latest_per_key(parsed, ["user_id"], newest_version_order()))
 
 
+def with_quality(customers: DataFrame) -> DataFrame:
+    scored = customers.withColumn("profile_completeness_score", completeness_score())
+    return scored.withColumn("profile_quality", quality_label("profile_completeness_score"))
+
+
 def profile_quality(customers: DataFrame) -> DataFrame:
     """Completeness score (0-7) and quality label of every current customer."""
-    scored = customers.withColumn("profile_completeness_score", completeness_score())
-    return scored.withColumn("profile_quality", quality_label("profile_completeness_score")).select(*QUALITY_COLUMNS)
+    return with_quality(customers).select(*QUALITY_COLUMNS)
 
 
 def processing_latency(customers: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import components, shape
-from tidewater.operators.parse import parse_records, silver_table
+from tidewater.operators.parse import keyed_records, parse_records, silver_table
 from tidewater.plans import audit, gold, history, monitoring, refresh, reports, topic_checks
 from tidewater.session import lasting_path, work_path
 from tidewater.sources import responses
@@ -33,9 +33,9 @@ def stored_parsed_records(spark: SparkSession, folder: str) -> DataFrame:
     return store(parsed_records(spark, folder), work_path(spark, "users_silver"))
 
 
-def unclocked_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows for jobs that use neither batch nor batch clock, and so don't need the offset log."""
-    return parse_records(read_table(spark, folder, TOPIC_MESSAGES))
+def customer_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer and ingest time of every silver row, for jobs that need neither the profile nor the batch clock."""
+    return keyed_records(read_table(spark, folder, TOPIC_MESSAGES))
 
 
 def silver_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,8 +236,7 @@ def value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def registration_year_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Current customers by registration year and quality label."""
-    customers = current_customers(spark, folder)
-    return reports.registration_year_counts(customers, gold.profile_quality(customers))
+    return reports.registration_year_counts(current_customers(spark, folder))
 
 
 def top_cities(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,17 +246,17 @@ def top_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 def hot_users(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty customers with most parsed records."""
-    return reports.hot_users(store(unclocked_records(spark, folder).select("user_id"), work_path(spark, "keys")))
+    return reports.hot_users(store(customer_keys(spark, folder).select("user_id"), work_path(spark, "keys")))
 
 
 def new_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Customers first seen per UTC day."""
-    return reports.new_customers_daily(store(unclocked_records(spark, folder).select("user_id", "injection_timestamp"), work_path(spark, "keys")))
+    return reports.new_customers_daily(store(customer_keys(spark, folder), work_path(spark, "keys")))
 
 
 def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per UTC day and overall."""
-    return reports.approx_distinct_users(unclocked_records(spark, folder))
+    return reports.approx_distinct_users(customer_keys(spark, folder))
 
 
 def latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,7 +276,7 @@ def batch_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Customer keys that are empty, padded or not lower-case UUIDs."""
-    return reports.key_anomalies(unclocked_records(spark, folder))
+    return reports.key_anomalies(customer_keys(spark, folder))
 
 
 def snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,12 +359,12 @@ def audit_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with more than one silver row."""
-    return audit.audit_duplicate_keys({"users_silver": unclocked_records(spark, folder)})
+    return audit.audit_duplicate_keys({"users_silver": customer_keys(spark, folder)})
 
 
 def audit_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Records without a customer key, after and before validation."""
-    return audit.audit_null_keys({"users_silver": unclocked_records(spark, folder), "users_bronze": _topic(spark, folder)})
+    return audit.audit_null_keys({"users_silver": customer_keys(spark, folder), "users_bronze": _topic(spark, folder)})
 
 
 def audit_negative_latency(spark: SparkSession, folder: str) -> DataFrame:

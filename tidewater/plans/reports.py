@@ -75,11 +75,11 @@ def value_frequencies(customers: DataFrame, columns: list[str] | None = None) ->
     return customers.select(F.explode(pairs).alias("p")).groupBy("p.column_name", "p.value").agg(F.count(F.lit(1)).alias("customers"))
 
 
-def registration_year_counts(customers: DataFrame, quality: DataFrame) -> DataFrame:
+def registration_year_counts(customers: DataFrame) -> DataFrame:
     """Current customers by registration year (first four characters when they are digits) and quality label."""
     year = F.when(F.substring("registered_date", 1, 4).rlike("^[0-9]{4}$"), F.substring("registered_date", 1, 4))
-    j = customers.select("user_id", year.alias("registration_year")).join(quality.select("user_id", "profile_quality"), "user_id")
-    return j.groupBy("registration_year", "profile_quality").agg(F.count(F.lit(1)).alias("customers"))
+    labelled = gold.with_quality(customers).select(year.alias("registration_year"), "profile_quality")
+    return labelled.groupBy("registration_year", "profile_quality").agg(F.count(F.lit(1)).alias("customers"))
 
 
 def top_cities(geography: DataFrame, n: int = 10) -> DataFrame:

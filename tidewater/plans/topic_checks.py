@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import MICROS_PER_SECOND
-from tidewater.operators.parse import assign_batches, is_valid, decoded_records, rejection_reason
+from tidewater.operators.parse import KEY_SCHEMA, assign_batches, is_valid, decoded_records, rejection_reason
 from tidewater.operators.scan import prefix_scan
 
 TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -125,7 +125,7 @@ def batch_coverage(messages: DataFrame, offsets_log: DataFrame) -> DataFrame:
 
 def batch_summary(messages: DataFrame, offsets_log: DataFrame) -> DataFrame:
     """Per micro-batch: records read, valid and rejected, distinct customers among valid ones, and its clock."""
-    decoded = decoded_records(messages, ["topic", "partition", "offset"])
+    decoded = decoded_records(messages, ["topic", "partition", "offset"], KEY_SCHEMA)
     flagged = decoded.select(
         "topic",
         "partition",

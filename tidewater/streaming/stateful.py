@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import utc_hour_start
 from tidewater.operators.latest import latest_per_key
-from tidewater.operators.parse import decoded_records, is_valid
+from tidewater.operators.parse import KEY_SCHEMA, decoded_records, is_valid
 from tidewater.streaming import epochs
 from tidewater.streaming.sources import TOPIC_SCHEMA
 
@@ -73,7 +73,7 @@ def deduplicated(spark: SparkSession, sink: UpdatesSink, raw: DataFrame) -> Data
 
 def window_user_counts(topic_stream: DataFrame) -> DataFrame:
     """Per one-hour window of record time and customer (NULL for rejected records): records and valid records."""
-    d = decoded_records(topic_stream, ["timestamp"])
+    d = decoded_records(topic_stream, ["timestamp"], KEY_SCHEMA)
     valid = is_valid(F.col("_p"), F.col("_obj"))
     keyed = d.select(
         utc_hour_start("timestamp").alias("window_start"),
@@ -88,6 +88,8 @@ def window_user_counts(topic_stream: DataFrame) -> DataFrame:
 def window_counts(spark: SparkSession, sink: UpdatesSink) -> DataFrame:
     """Records, valid records and distinct customers per window, from the newest update of each (window, customer)."""
     u = sink.updates(spark)
+    if u is None:
+        u = spark.createDataFrame([], "window_start timestamp, user_id string, records long, valid_records long, _epoch long")
     current = latest_per_key(u, ["window_start", "user_id"], [F.col("_epoch").desc()])
     g = current.groupBy("window_start").agg(
         F.sum("records").cast("bigint").alias("records"),
