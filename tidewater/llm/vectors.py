@@ -1,9 +1,11 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by an exact similarity join.
 
-Each pass hashes every vector with its own random hyperplanes and sorts all
-vectors by the concatenated hash bits, so that similar vectors tend to lie close
-together.  Each vector is compared with a bounded window of neighbours, and the
-pairs that reach the threshold connect across passes.
+Equal vectors are compared once.  Every vector belongs to the cell of its nearest
+pivot, and visits each other cell that could hold a vector within the threshold: the
+border between two cells must not be farther away than linked vectors can be apart.
+No linked pair is missed, whatever the data.  Clustered vectors visit few cells;
+vectors without any structure visit most, and the work then grows with the square of
+their number, spread over tiles of bounded size.
 
 The number of links is then counted exactly within each connected group.  All
 vectors within half the threshold's angle of one centre are linked with each
@@ -20,16 +22,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from tidewater.llm.linking import links, merge
 from tidewater.operators.components import connected_components
 from tidewater.sources.tables import store
 
-PASSES = 12
-WINDOW = 32
+CELL_ROWS = 4096
 TILE_ROWS = 2048
-SEED = 7
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
@@ -46,42 +45,85 @@ def comparable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & ~bad & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
-def _signatures(passes: int) -> Column:
-    @F.arrow_udf(ArrayType(LongType()))
-    def signs(vectors: pa.Array) -> pa.Array:
-        sizes = vectors.value_lengths().to_numpy()
-        out = np.zeros((len(vectors), passes), np.int64)
-        for size in np.unique(sizes):
-            rows = np.flatnonzero(sizes == size)
-            planes = np.random.default_rng([SEED, size]).standard_normal((size, 63 * passes))
-            bits = (_matrix(vectors.take(pa.array(rows)), size) @ planes > 0).reshape(len(rows), passes, 63)
-            out[rows] = bits @ (1 << np.arange(62, -1, -1, dtype=np.int64))
-        return pa.ListArray.from_arrays(np.arange(0, out.size + 1, passes, dtype=np.int32), out.ravel())
+def _half(threshold: float) -> float:
+    """Cosine with a centre from which on any two vectors are linked."""
+    return math.sqrt((1 + threshold) / 2) + 1e-9
+
+
+def _pivots(vectors: DataFrame, threshold: float) -> dict[int, np.ndarray]:
+    """For each vector length, about one unit vector per CELL_ROWS rows, none so close to another that a crowd has several."""
+    sizes = [r.size for r in vectors.select("size").distinct().collect()]
+    some = vectors.where(F.pmod(F.xxhash64("id"), F.lit(CELL_ROWS)) == 0).select("vector").toArrow()["vector"].combine_chunks()
+    length = some.value_lengths().to_numpy(zero_copy_only=False)
+    out = {}
+    for size in sizes:
+        left = np.concatenate([_matrix(some.take(pa.array(np.flatnonzero(length == size))), size), np.eye(1, size)])
+        kept = []
+        while len(left):
+            kept.append(left[0])
+            left = left[left @ left[0] < _half(threshold)]
+        out[size] = np.array(kept)
+    return out
 
-    return signs(F.col("vector"))
 
+def _placed(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Adds each vector's ``cell``, the cells it ``visits`` and whether it is in the ``core`` of its own.
 
-def _neighbour_links(vectors: DataFrame, threshold: float, passes: int, window: int) -> DataFrame:
-    keyed = vectors.select("id", "vector", F.size("vector").alias("size"), F.posexplode(_signatures(passes)).alias("pass", "bits"))
-    order = ["pass", "size", "bits", "tie"]  # the tie-breaker deals out vectors with equal bits anew in each pass
-    ranked = keyed.withColumn("tie", F.xxhash64("pass", "id")).repartitionByRange(*order).sortWithinPartitions(*order)
+    Vectors of a core are all linked, so only the others visit their own cell.  Of two
+    cells, the vectors of the later one visit the earlier one.
+    """
+    pivots, reach = _pivots(vectors, threshold), math.sqrt(2 - 2 * threshold)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = pa.Table.from_batches([batch] if before is None else [*before, batch]).combine_chunks()
-            number, sizes = table["pass"].to_numpy(), table["size"].to_numpy()
-            label = np.arange(table.num_rows)
+            sizes = batch["size"].to_numpy()
             for size in np.unique(sizes):
-                rows = np.flatnonzero(sizes == size)
-                x = _matrix(table["vector"].take(pa.array(rows)), size)
-                for step in range(1, min(window, len(rows) - 1) + 1):
-                    near = np.flatnonzero((np.einsum("ij,ij->i", x[:-step], x[step:]) >= threshold) & (number[rows[:-step]] == number[rows[step:]]))
-                    merge(label, rows[near], rows[near + step])
-            yield links(label, table["id"].combine_chunks())
-            before = table.slice(max(0, table.num_rows - window)).to_batches()
+                centres, rows = pivots[size], np.flatnonzero(sizes == size)
+                for own in np.array_split(rows, 1 + len(rows) * len(centres) // (1 << 22)):
+                    part = batch.take(pa.array(own))
+                    near = _matrix(part["vector"], size) @ centres.T
+                    cell, every = near.argmax(axis=1), np.arange(len(own))
+                    top = near[every, cell]
+                    apart = np.sqrt(np.maximum(0, 2 - 2 * centres[cell] @ centres.T))
+                    visits = (top[:, None] - near <= reach * apart + 1e-9) & (np.arange(len(centres)) < cell[:, None])
+                    core = top >= _half(threshold)
+                    visits[every, cell] = ~core
+                    ends = np.append(0, np.cumsum(visits.sum(axis=1))).astype(np.int32)
+                    visited = pa.ListArray.from_arrays(ends, np.nonzero(visits)[1].astype(np.int32))
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cell.astype(np.int32)), visited, pa.array(core)], [*part.schema.names, "cell", "visits", "core"])
+
+    kind = dict(vectors.dtypes)["vector"]
+    return vectors.select("id", "vector", "size").mapInArrow(place, f"id long, vector {kind}, size int, cell int, visits array<int>, core boolean")
+
+
+def _linked(vectors: DataFrame, threshold: float, work: str) -> DataFrame:
+    """Edges ``a, b`` that connect all vectors linked directly or through others."""
+    unlike = vectors.groupBy("vector").agg(F.min("id").alias("id")).withColumn("size", F.size("vector"))
+    unlike = store(unlike, f"{work}/unlike")
+    copies = vectors.join(unlike.select("vector", F.col("id").alias("b")), "vector").where("id != b").select(F.col("id").alias("a"), "b")
+    placed = store(_placed(unlike, threshold), f"{work}/cells")
+    core = placed.where("core")
+    inside = core.join(core.groupBy("size", "cell").agg(F.min("id").alias("b")), ["size", "cell"]).select(F.col("id").alias("a"), "b")
+
+    own = placed.select("size", "cell", "id", "vector", F.lit(False).alias("asks"))
+    guests = placed.select("size", F.explode("visits").alias("cell"), "id", "vector", F.lit(True).alias("asks"))
+    total = lambda rows, name: rows.groupBy("size", "cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(CELL_ROWS)).cast("int").alias(name))
+    tiles = store(total(own, "n_own").join(total(guests, "n_guests"), ["size", "cell"]), f"{work}/tiles")
+    tile = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    dealt = own.join(tiles, ["size", "cell"]).select(*own.columns, tile("n_own").alias("i"), every("n_guests").alias("j"))
+    dealt = dealt.unionByName(guests.join(tiles, ["size", "cell"]).select(*own.columns, every("n_own").alias("i"), tile("n_guests").alias("j")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        asks, x = table["asks"].to_numpy(), _matrix(table["vector"], len(table["vector"][0]))
+        label, held = np.arange(len(x)), np.flatnonzero(~asks)
+        for some in np.split(np.flatnonzero(asks), range(512, int(asks.sum()), 512)):
+            i, j = np.nonzero(x[some] @ x[held].T >= threshold)
+            merge(label, some[i], held[j])
+        return pa.Table.from_batches([links(label, table["id"].combine_chunks())])
 
-    return ranked.select("id", "vector", "size", "pass").mapInArrow(compare, "a long, b long").distinct()
+    key = ["size", "cell", "i", "j"]
+    return copies.unionByName(inside).unionByName(dealt.repartition(*key).groupBy(*key).applyInArrow(compare, "a long, b long"))
 
 
 def _cosine(a: str, b: str) -> Column:
@@ -100,8 +142,7 @@ def _cosine(a: str, b: str) -> Column:
 def _link_counts(members: DataFrame, threshold: float, work: str) -> DataFrame:
     """``id, n_links`` of every vector in a group, from ``id, vector, component``."""
     centres = members.where(F.col("id") == F.col("component")).select("component", F.col("vector").alias("centre"))
-    half = math.sqrt((1 + threshold) / 2) + 1e-9
-    near = store(members.join(centres, "component").select("id", "vector", "component", (_cosine("vector", "centre") >= half).alias("core")), f"{work}/members")
+    near = store(members.join(centres, "component").select("id", "vector", "component", (_cosine("vector", "centre") >= _half(threshold)).alias("core")), f"{work}/members")
     sizes = near.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum((~F.col("core")).cast("long")).alias("n_outer"))
     sized = near.join(sizes, "component")
     count = lambda rows: F.ceil(F.col(rows) / F.lit(TILE_ROWS)).cast("int")
@@ -126,19 +167,19 @@ def _link_counts(members: DataFrame, threshold: float, work: str) -> DataFrame:
     return sized.join(more, "id", "left").select("id", "component", (inside + F.coalesce("more", F.lit(0))).cast("long").alias("n_links"))
 
 
-def near_duplicates(vectors: DataFrame, work: str, id_column: str = "vec_id", vector: str = "embedding", threshold: float = 0.95, passes: int = PASSES, window: int = WINDOW) -> DataFrame:
+def near_duplicates(vectors: DataFrame, work: str, id_column: str = "vec_id", vector: str = "embedding", threshold: float = 0.95) -> DataFrame:
     """``id, n_links, component_id`` for every row.
 
     Vectors link if their cosine is at least ``threshold`` (above 0).  component_id
-    is the least id that found links reach, the row's own included; n_links counts the
+    is the least id that links reach, the row's own included; n_links counts the
     other vectors in that group that link with it directly.  A vector that is NULL,
     zero or holds a NULL or non-finite number links with nothing, and vectors of
     different lengths never link.  A NULL id stays in the result without links.
-    Chance neighbours can be missed: more passes find more.  ``work`` is a new folder.
+    ``work`` is a new folder.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector).alias("vector"))
     able = rows.where(F.col("id").isNotNull() & comparable(F.col("vector")))
-    groups = connected_components(_neighbour_links(able, threshold, passes, window), f"{work}/groups")
+    groups = connected_components(_linked(able, threshold, work), f"{work}/groups")
     members = able.join(groups, F.col("id") == F.col("node")).select("id", "vector", "component")
     counts = _link_counts(members, threshold, work)
     return rows.select("id").join(counts, "id", "left").select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
