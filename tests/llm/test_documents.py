@@ -95,6 +95,15 @@ def test_site_lines(spark, tmp_path):
     assert boilerplate.drop_site_lines(df.where("id < 0"), str(tmp_path / "b"), "host").collect() == []
 
 
+def test_lines_of_small_sites(spark, tmp_path):
+    """Repeated lines go from sites of a few pages too; chance repeats and copied pages stay."""
+    made = [("two", f"menu\na{i}") for i in range(2)] + [("four", f"menu\nb{i}") for i in range(4)] + [("copied", "menu\nc")] * 3
+    made += [("mixed", f"{'menu' if i < 3 else 'chance' if i < 5 else 'own'}{i if i > 4 else ''}\nd{i}") for i in range(20)]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(made)], "id long, host string, text string")
+    got = {r.id: r.text for r in boilerplate.drop_site_lines(df, str(tmp_path / "a"), "host").collect()}
+    assert got == {i: t if h == "copied" else t.removeprefix("menu\n") for i, (h, t) in enumerate(made)}
+
+
 def test_page_text(spark):
     page = '<html><head><title>t</title></head><nav><li>A</li><li>B</li></nav><!-- x --><p>one <b>two</b><br>three<script>var a="</p>";</script></p></html>'
     df = spark.createDataFrame([(page, "HTTPS://u@Www.Example.com:80/a"), (None, "no host")], "html string, url string")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.sources.tables import store
 
 RATIO = 0.08
-MIN_PAGES = 5
+SURE_PAGES = 5
 _WORD = r"[^\x20\x09-\x0D]"
 _BLOCK = "address|article|aside|body|br|div|dd|dl|dt|footer|form|h[1-6]|header|hr|html|li|main|nav|ol|p|pre|section|table|td|th|tr|ul"
 
@@ -34,20 +34,23 @@ def host(url: Column) -> Column:
     return F.when(found != "", found)
 
 
-def drop_site_lines(pages: DataFrame, work: str, site: str, text: str = "text", dropped: str | None = None, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+def drop_site_lines(pages: DataFrame, work: str, site: str, text: str = "text", dropped: str | None = None, ratio: float = RATIO, sure_pages: int = SURE_PAGES) -> DataFrame:
     """The same rows and columns, without the lines that more than ``ratio`` of their site's pages contain.
 
     A line counts once per page and only if it has a word, so blank lines stay.
-    It also needs ``min_pages`` pages, which keeps the lines of small sites.  Rows
-    without a site form a site of their own.  A NULL text stays NULL, and a page may
+    On fewer than ``sure_pages`` pages it could repeat by chance or because a page was
+    copied: then the pages must differ, and a line on just two must be on half of the
+    site's pages.  Rows without a site form a site of their own.  A NULL text stays NULL, and a page may
     end up empty.  ``dropped`` names a column for the number of lines removed; a
     column of that name is replaced.  ``work`` is a new folder.
     """
     lines = F.split(F.col(text), "\n")
     keys = F.array_distinct(F.transform(F.filter(lines, lambda x: x.rlike(_WORD)), lambda x: F.xxhash64(x)))
-    with_line = pages.select(F.col(site).alias("site"), F.explode(keys).alias("line")).groupBy("site", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
+    each = pages.select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), F.explode(keys).alias("line"))
+    with_line = each.groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"), (F.min("page") != F.max("page")).alias("differ")).where("n > 1")
     totals = pages.groupBy(F.col(site).alias("its_site")).agg(F.count(F.lit(1)).alias("total"))
     common = with_line.join(totals, F.col("site").eqNullSafe(F.col("its_site"))).where(F.col("n") > ratio * F.col("total"))
+    common = common.where((F.col("n") >= sure_pages) | (F.col("differ") & ((F.col("n") > 2) | (2 * F.col("n") >= F.col("total")))))
     listed = store(common.groupBy("site").agg(F.collect_list("line").alias("lines")).select(F.struct("site", "lines").alias("_boilerplate")), f"{work}/boilerplate")
 
     joined = pages.join(listed, pages[site].eqNullSafe(listed["_boilerplate.site"]), "left")
