@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import boilerplate, hidden_states, language, mixing, passages, pieces, quality, simhash, token_counts, vectors
+from tidewater.llm import (
+    boilerplate,
+    contamination,
+    hidden_states,
+    language,
+    mixing,
+    passages,
+    pieces,
+    quality,
+    resampling,
+    simhash,
+    token_counts,
+    vectors,
+)
 from tidewater.session import work_path
 from tidewater.sources.tables import read_table
 
@@ -88,3 +101,18 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(_remainder(7) == 2, F.lit(False))
     found = hidden_states.scored(docs, docs.where(~held_out), work_path(spark, "likelihood")).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn by how much they resemble the benchmark's texts."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    drawn = resampling.resampled(docs, target, work_path(spark, "target_sample"))
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank", "n_words")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that belong to passages of the benchmark, and the items they come from."""
+    docs, items = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    found = contamination.benchmark_passages(docs, items, work_path(spark, "contamination"))
+    digest = F.sha2(F.array_join(F.array_sort("items"), ","), 256)
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
