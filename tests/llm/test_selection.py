@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 from texts import TEXTS, rows
-from tidewater.llm import contamination, resampling
+from tidewater.llm import contamination, jobs, resampling
 from tidewater.llm.crc import run_crc32
 
 
@@ -106,3 +106,17 @@ def test_no_items_or_no_documents(spark, docs, tmp_path):
     none = spark.createDataFrame([], ITEMS)
     assert all((r.n_hit, r.passages, r["items"]) == (0, [], []) for r in contamination.benchmark_passages(docs, none, str(tmp_path / "a")).collect())
     assert contamination.benchmark_passages(docs.where("false"), none, str(tmp_path / "b")).collect() == []
+
+
+def test_jobs_over_a_folder(spark, docs, tmp_path):
+    """Ids of items are joined in the order of strings; rows without any have the digest of nothing."""
+    made = [(i, "two three") for i in (9, 10)] + [(11, " ".join(terms(rows()[3][1])))]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(made, ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = {(r.doc_id, r.n_words): r for r in jobs.contaminated_documents(spark, str(tmp_path)).collect()}
+    digest = lambda x: hashlib.sha256(x.encode()).hexdigest()
+    assert tuple(got[900, 6])[2:] == (2, 2, digest("10,9"), True)
+    assert tuple(got[3, 0])[2:] == (0, 0, digest(""), False)
+    drawn = jobs.target_sample(spark, str(tmp_path))
+    long = drawn.where("n_words >= 20").count()
+    assert drawn.count() == docs.count() and sorted(r[0] for r in drawn.where("rank is not null").select("rank").collect()) == list(range(1, 5 * long // 100 + 1))
