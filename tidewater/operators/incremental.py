@@ -35,6 +35,11 @@ def _group(dims: list[str], prefix: str = "") -> Column:
     return F.struct(*[F.col(f"{prefix}{d}").alias(d) for d in dims])
 
 
+def _stays_in_state() -> Column:
+    """Greater for the batch whose row stays in state when the clocks are equal, or are missing."""
+    return F.when(F.col("injection_timestamp").isNull(), F.col("batch_id")).otherwise(-F.col("batch_id"))
+
+
 def demographic_rows(parsed: DataFrame) -> DataFrame:
     """Silver rows with the demographic ``age_group`` derived from ``age``."""
     return parsed.withColumn("age_group", age_group("age"))
@@ -150,13 +155,14 @@ def newest_over_batches(rows: DataFrame, columns: list[str]) -> DataFrame:
 
     That is the greatest ``injection_timestamp``; on a tie across batches the
     earliest batch (later equal versions are not strictly newer), and within a
-    batch the greater offset, then partition.
+    batch the greater offset, then partition.  State without a clock gives way to any
+    later batch, so among rows without one the latest batch wins.
     """
     keep = ["user_id", "batch_id", *columns, "injection_timestamp", "offset", "partition"]
     r = rows.where(F.col("batch_id").isNotNull()).select(*dict.fromkeys(keep))
     order = [
         F.col("injection_timestamp").desc_nulls_last(),
-        F.col("batch_id").asc(),
+        _stays_in_state().desc(),
         F.col("offset").desc_nulls_last(),
         F.col("partition").desc_nulls_last(),
     ]
@@ -197,7 +203,7 @@ def fold_batches(
     """
     chunk = F.floor(F.col("batch_id") / F.lit(chunk_batches))
     n = newest.select("user_id", "batch_id", *dims, "injection_timestamp")
-    best = F.struct(F.col("injection_timestamp").alias("ts"), (-F.col("batch_id")).alias("nb"), _group(dims).alias("g"))
+    best = F.struct(F.col("injection_timestamp").alias("ts"), _stays_in_state().alias("nb"), _group(dims).alias("g"))
     scanned = prefix_scan(n, ["user_id"], [F.col("batch_id")], chunk, {"_pm": ("max", best)})
     init = state.select(
         F.col("user_id").alias("_s_user"),

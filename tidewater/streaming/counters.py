@@ -12,10 +12,10 @@ orders its micro-batches.
 
 State is append-only: each batch appends just its accepted rows, and a user's
 current state row is the one with the greatest version over the initial state
-and every complete batch.  A batch writes rows in
-proportion to its own size, and reads only the state rows of its own users
-(a semi-join on the batch's keys).  The counter table is small (one row per
-group) and is written whole per batch.  Outputs are versioned by micro-batch
+and every complete batch.  Users are dealt into buckets by hash.  The initial state
+and the later snapshots of the whole state are sorted by bucket, so that the scan
+skips the parts of their files that hold none of the batch's users.  So a batch reads and writes in proportion to its own size.  The counter
+table is small (one row per group) and is written whole per batch.  Outputs are versioned by micro-batch
 id (:mod:`tidewater.streaming.epochs`): state first, counts last, and the
 counts' marker makes the batch complete, so a crash between the two writes
 is redone and applied once.
@@ -23,6 +23,9 @@ is redone and applied once.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,29 +34,49 @@ from tidewater.operators.latest import latest_per_key
 from tidewater.streaming import epochs
 from tidewater.streaming.hops import run_to_end
 
-STATE, COUNTS, SNAPSHOT = "state", "counts", "state_snapshot"
+STATE, COUNTS, SNAPSHOT, INITIAL = "state", "counts", "state_snapshot", "state_initial"
 DEFAULT_COMPACT_EVERY = 64
+STATE_BUCKETS = 1 << 16
+# A batch asks for its buckets by so many ranges at most.
+MAX_RANGES = 32
 
 
 def _version(earlier, offset, partition) -> Column:
+    # Without a clock, state gives way to any later row.
     return F.struct(
         "injection_timestamp",
-        earlier.cast("bigint").alias("earlier"),
+        F.when(F.col("injection_timestamp").isNull(), -earlier).otherwise(earlier).cast("bigint").alias("earlier"),
         offset.cast("bigint").alias("offset"),
         partition.cast("int").alias("partition"),
     )
 
 
 def record_version() -> Column:
-    """Greater for the row that wins: the later clock, then the earlier batch, the greater offset and partition."""
+    """Greater for the row that wins: the later clock, then the earlier batch, the greater offset and partition.
+
+    Of rows without a clock, which any later row replaces, the later batch wins.
+    """
     return _version(-F.col("batch_id"), F.col("offset"), F.col("partition"))
 
 
 def initial_version() -> Column:
-    """The version of a row that was stored before the first batch: it wins every tie."""
+    """The version of a row that was stored before the first batch: it wins every tie of clocks."""
     return _version(F.lit(1), F.lit(None), F.lit(None))
 
 
+def bucketed(users: DataFrame) -> DataFrame:
+    """Add the ``bucket`` in which a user's state is stored."""
+    return users.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(STATE_BUCKETS)).cast("int"))
+
+
+def in_buckets(buckets: list[int]) -> Column:
+    """Whether a row may be in one of these buckets: ranges that a Parquet scan can test, parted at the widest gaps."""
+    own = sorted(buckets)
+    gaps = sorted(range(1, len(own)), key=lambda i: own[i - 1] - own[i])[: MAX_RANGES - 1]
+    cuts = [0, *sorted(gaps), len(own)]
+    return reduce(or_, (F.col("bucket").between(own[a], own[b - 1]) for a, b in zip(cuts, cuts[1:]) if a < b), F.lit(False))
+
+
 class CounterSink:
     """``foreachBatch`` function keeping ``state`` and ``counts`` for one set of dimensions.
 
@@ -106,33 +129,43 @@ class CounterSink:
         later = [e for e in ids if (snap is None or e > snap) and epochs.is_complete(spark, self.root, done_part, e)]
         return snap, later
 
-    def state_rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """State rows as of the complete batches before ``before`` (all when None).
+    def state_rows(self, spark: SparkSession, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """State rows as of the complete batches before ``before`` (all when None), of some ``buckets`` or all.
 
         The newest snapshot (or the initial state) plus the accepted rows of
         the complete batches after it; a user's state is its newest row.
         """
-        cols = ["user_id", *self.dims, "version"]
         snap, later_ids = self._position(spark, before)
-        if snap is None:
-            rows = self.initial_state.select("user_id", *self.dims, initial_version().alias("version"))
+        if snap is not None:
+            rows = epochs.read_epoch(spark, self.root, SNAPSHOT, snap)
+        elif epochs.is_complete(spark, self.root, INITIAL, 0):
+            rows = epochs.read_epoch(spark, self.root, INITIAL, 0)
         else:
-            rows = epochs.read_epoch(spark, self.root, SNAPSHOT, snap).select(*cols)
+            rows = self.initial_rows()
         later = epochs.read_epochs(spark, self.root, STATE, later_ids)
-        return rows if later is None else rows.unionByName(later.select(*cols))
+        rows = rows if later is None else rows.unionByName(later)
+        return rows if buckets is None else rows.where(in_buckets(buckets))
+
+    def initial_rows(self) -> DataFrame:
+        return bucketed(self.initial_state.select("user_id", *self.dims, initial_version().alias("version")))
+
+    def store_initial(self, spark: SparkSession) -> None:
+        """Deal the initial state into buckets, once."""
+        if not epochs.is_complete(spark, self.root, INITIAL, 0):
+            epochs.write_epoch(self.initial_rows().sort("bucket"), self.root, INITIAL, 0)
 
     def maybe_compact(self, spark: SparkSession, epoch_id: int) -> None:
         """After every ``compact_every`` complete batches, store the whole current state as a snapshot.
 
-        Later batches then read the snapshot and only the batches after it, so
-        reading state stays bounded however long the stream runs.  Nothing is
+        Later batches then read their buckets of the snapshot and only the batches after
+        it, so reading state stays bounded however long the stream runs.  Nothing is
         deleted; older batch folders are simply no longer read.
         """
         if not self.compact_every:
             return
         _, since = self._position(spark, epoch_id + 1)
         if len(since) >= self.compact_every and epoch_id in since:
-            epochs.write_epoch(current_state(self.state_rows(spark, epoch_id + 1)), self.root, SNAPSHOT, epoch_id)
+            epochs.write_epoch(current_state(self.state_rows(spark, epoch_id + 1)).sort("bucket"), self.root, SNAPSHOT, epoch_id)
 
     def counts_before(self, spark: SparkSession, epoch_id: int) -> DataFrame:
         prev = epochs.latest_complete(spark, self.root, COUNTS, before=epoch_id)
@@ -148,16 +181,16 @@ class CounterSink:
             return
         rows = self.derive(batch) if self.derive else batch
         rows = rows.where(F.col("batch_id").isNotNull()) if self.logged else rows.withColumn("batch_id", F.lit(epoch_id).cast("bigint"))
-        rows = rows.persist()
+        self.store_initial(spark)
+        candidates = bucketed(inc.newest_over_batches(rows, self.dims)).withColumn("version", record_version()).persist()
         try:
-            candidates = inc.newest_over_batches(rows, self.dims).withColumn("version", record_version())
             # Only the batch's users matter; their newest stored row is their state.
-            touched = self.state_rows(spark, before=epoch_id).join(candidates.select("user_id"), "user_id", "left_semi")
-            state = current_state(touched)
-            accepted = inc.accept_updates(candidates, state, self.dims, version="version").persist()
+            buckets = [r[0] for r in candidates.select("bucket").distinct().collect()]
+            touched = self.state_rows(spark, epoch_id, buckets).join(candidates.select("user_id"), "user_id", "left_semi")
+            accepted = inc.accept_updates(candidates, current_state(touched), self.dims, version="version").persist()
             try:
                 upserts = accepted.select("user_id", *[F.col(f"new_{d}").alias(d) for d in self.dims], F.col("new_version").alias("version"))
-                epochs.write_epoch(upserts, self.root, STATE, epoch_id)
+                epochs.write_epoch(bucketed(upserts), self.root, STATE, epoch_id)
                 self.after_state_write(epoch_id)
                 if self.counted:
                     changes = inc.count_changes(accepted, self.dims)
@@ -165,7 +198,7 @@ class CounterSink:
             finally:
                 accepted.unpersist()
         finally:
-            rows.unpersist()
+            candidates.unpersist()
         self.maybe_compact(spark, epoch_id)
 
 
