@@ -33,33 +33,57 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-# Column definitions of the per-user state and counter tables.
-STATE_AND_COUNTER_DDL = {
-    "gold_demographic_state": "user_id STRING, gender STRING, age_group STRING, nationality STRING, injection_timestamp TIMESTAMP",
-    "gold_demographics": "gender STRING, age_group STRING, nationality STRING, customer_count BIGINT",
-    "gold_geography_state": "user_id STRING, country STRING, state STRING, city STRING, injection_timestamp TIMESTAMP",
-    "gold_geography": "country STRING, state STRING, city STRING, customer_count BIGINT",
+# Columns and purpose of the per-user state and counter tables.
+STATE_AND_COUNTER_TABLES = {
+    "gold_demographic_state": (
+        "user_id STRING, gender STRING, age_group STRING, nationality STRING, injection_timestamp TIMESTAMP",
+        "Demographic group of every customer, with the time of the version it comes from",
+    ),
+    "gold_demographics": ("gender STRING, age_group STRING, nationality STRING, customer_count BIGINT", "Current customers by gender, age group and nationality"),
+    "gold_geography_state": (
+        "user_id STRING, country STRING, state STRING, city STRING, injection_timestamp TIMESTAMP",
+        "Place of every customer, with the time of the version it comes from",
+    ),
+    "gold_geography": ("country STRING, state STRING, city STRING, customer_count BIGINT", "Current customers by country, state and city"),
 }
 
 
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def create_schema(spark: SparkSession, name: str, path: str) -> None:
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_text(path)}")
+
+
+def create_table(spark: SparkSession, name: str, columns: str, path: str, comment: str) -> None:
+    """Name the Parquet files at ``path``, which may not exist yet, unless the name is taken."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {_text(path)} COMMENT {_text(comment)}")
+
+
 def register_table(spark: SparkSession, name: str, path: str, comment: str | None = None) -> None:
     """Name the Parquet table at ``path`` in the session catalog, with an optional comment."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    clause = f" COMMENT '{comment.replace(chr(39), chr(39) * 2)}'" if comment else ""
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'{clause}")
+    clause = f" COMMENT {_text(comment)}" if comment else ""
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_text(path)}{clause}")
 
 
 def publish_table(spark: SparkSession, name: str, path: str) -> None:
     """Make the table ``name`` show the Parquet files at ``path``; readers of the name see the old files or the new ones, whole."""
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(path)}")
         spark.catalog.refreshTable(name)
     else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {_text(path)}")
 
 
 def ensure_tables(spark: SparkSession, namespace: str, root: str) -> None:
     """Create the namespace and the empty state and counter tables below ``root`` if they are missing."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{root.rstrip('/')}/{namespace}.db'")
-    for name, columns in STATE_AND_COUNTER_DDL.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} ({columns}) USING parquet LOCATION '{root.rstrip('/')}/{name}'")
+    create_schema(spark, namespace, f"{root.rstrip('/')}/{namespace}.db")
+    for name, (columns, comment) in STATE_AND_COUNTER_TABLES.items():
+        create_table(spark, f"{namespace}.{name}", columns, f"{root.rstrip('/')}/{name}", comment)
+
+
+def create_view(spark: SparkSession, name: str, query: str, comment: str) -> None:
+    """Make the view ``name`` show the result of a query over stored files."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_text(comment)} AS {query}")

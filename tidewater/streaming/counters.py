@@ -146,6 +146,14 @@ class CounterSink:
         rows = rows if later is None else rows.unionByName(later)
         return rows if buckets is None else rows.where(in_buckets(buckets))
 
+    def state_query(self, spark: SparkSession) -> str:
+        """SQL for the per-user state after the newest complete batch, over the files that hold it."""
+        snap, later = self._position(spark, None)
+        parts = [(INITIAL, 0) if snap is None else (SNAPSHOT, snap), *((STATE, e) for e in later)]
+        dims = ", ".join(self.dims)
+        rows = " UNION ALL ".join(f"SELECT user_id, {dims}, version FROM parquet.`{epochs.attempt_path(spark, self.root, *part)}`" for part in parts)
+        return f"SELECT user_id, s.* FROM (SELECT user_id, max_by(struct({dims}, version.injection_timestamp), version) AS s FROM ({rows}) GROUP BY user_id)"
+
     def initial_rows(self) -> DataFrame:
         return bucketed(self.initial_state.select("user_id", *self.dims, initial_version().alias("version")))
 

@@ -91,7 +91,8 @@ def write_epoch(df: DataFrame, root: str, part: str, epoch: int) -> None:
     df.write.mode("errorifexists").parquet(new_version_path(epoch_path(root, part, epoch)))
 
 
-def _attempt_path(spark: SparkSession, root: str, part: str, epoch: int) -> str:
+def attempt_path(spark: SparkSession, root: str, part: str, epoch: int) -> str:
+    """The folder that holds a complete batch's output."""
     folder = epoch_path(root, part, epoch)
     attempts = _complete_attempts(spark, folder)
     if not attempts:
@@ -100,11 +101,11 @@ def _attempt_path(spark: SparkSession, root: str, part: str, epoch: int) -> str:
 
 
 def read_epoch(spark: SparkSession, root: str, part: str, epoch: int) -> DataFrame:
-    return spark.read.parquet(_attempt_path(spark, root, part, epoch))
+    return spark.read.parquet(attempt_path(spark, root, part, epoch))
 
 
 def read_epochs(spark: SparkSession, root: str, part: str, ids: list[int]) -> DataFrame | None:
     """The outputs of several batches as one scan (one file listing, one plan node)."""
     if not ids:
         return None
-    return spark.read.parquet(*[_attempt_path(spark, root, part, e) for e in ids])
+    return spark.read.parquet(*[attempt_path(spark, root, part, e) for e in ids])
