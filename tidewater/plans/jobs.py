@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import components, shape
 from tidewater.operators.parse import keyed_records, parse_records, silver_table
 from tidewater.plans import audit, gold, history, monitoring, refresh, reports, topic_checks
+from tidewater.plans.customer_views import CustomerViews
 from tidewater.session import lasting_path, work_path
 from tidewater.sources import responses
 from tidewater.streaming import epochs
@@ -115,11 +116,18 @@ def customer_refresh(spark: SparkSession, folder: str, last: str = "2026-03-16 0
     """Refresh the stored customers, and return those added or replaced since the refresh at ``last``."""
     parsed = stored_parsed_records(spark, folder)
     known = parsed.where(F.col("processing_timestamp") <= F.lit(last).cast("timestamp"))
-    before = refresh_named(spark, folder, "gold_customers", gold.current_customers(known))
+    before = store(gold.current_customers(known), work_path(spark, "customers_before"))
     after = refresh_named(spark, folder, "gold_customers", gold.current_customers(parsed))
     return gold.changed_customers(before, after)
 
 
+def daily_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bring the stored customer, quality and latency views up to date day by day, and return what each day changed."""
+    views = CustomerViews(spark, root or lasting_path(spark, "daily_refresh", folder))
+    views.refresh_daily(read_table(spark, folder, TOPIC_MESSAGES), read_table(spark, folder, BATCH_OFFSETS))
+    return views.history()
+
+
 # --- topic and offset-log checks -----------------------------------------------------------
 
 

@@ -17,6 +17,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 MARKER = "_SUCCESS"
 
@@ -100,8 +101,10 @@ def attempt_path(spark: SparkSession, root: str, part: str, epoch: int) -> str:
     return f"{folder}/{attempts[-1]}"
 
 
-def read_epoch(spark: SparkSession, root: str, part: str, epoch: int) -> DataFrame:
-    return spark.read.parquet(attempt_path(spark, root, part, epoch))
+def read_epoch(spark: SparkSession, root: str, part: str, epoch: int, schema: StructType | None = None) -> DataFrame:
+    """One batch's output; a caller that knows its ``schema`` saves the look into the files."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(attempt_path(spark, root, part, epoch))
 
 
 def read_epochs(spark: SparkSession, root: str, part: str, ids: list[int]) -> DataFrame | None:
