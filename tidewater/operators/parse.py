@@ -154,6 +154,11 @@ def _leaf(payload: Column | str, path: str) -> Column:
     return c
 
 
+def decimal_number(text: Column) -> Column:
+    """Decimal text as a number; NULL if it is anything else."""
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+
+
 def flatten_payload(payload: Column | str) -> list[Column]:
     """The 27 silver columns read from a decoded payload (a struct column or its name)."""
     out = []
@@ -161,8 +166,7 @@ def flatten_payload(payload: Column | str) -> list[Column]:
         if name == "street_info":
             c = street_info(_leaf(payload, "location.street.number"), _leaf(payload, "location.street.name"))
         elif path in NUMERIC_TEXT_PATHS:
-            text = _leaf(payload, path)
-            c = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+            c = decimal_number(_leaf(payload, path))
         else:
             c = _leaf(payload, path)
         out.append(c.alias(name))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.operators.parse import PAYLOAD_SCHEMA, decoded_records, is_valid
+from tidewater.operators.parse import NUMERIC_TEXT_PATHS, PAYLOAD_SCHEMA, decimal_number, decoded_records, is_valid
 
 RAW_MAP = T.MapType(T.StringType(), T.StringType())
 
@@ -82,9 +82,7 @@ def undeclared_fields(messages: DataFrame) -> DataFrame:
 
 def _silver_value(payload: Column, path: str) -> Column:
     c = _parsed(payload, path)
-    if path in ("location.coordinates.latitude", "location.coordinates.longitude"):
-        return c.try_cast("double")
-    return c
+    return decimal_number(c) if path in NUMERIC_TEXT_PATHS else c
 
 
 def mistyped_fields(messages: DataFrame) -> DataFrame:

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import components, shape
+from tidewater.operators import clean, components, shape
 from tidewater.operators.parse import keyed_records, parse_records, silver_table
-from tidewater.plans import audit, gold, history, monitoring, refresh, reports, topic_checks
+from tidewater.plans import audit, gold, history, monitoring, refresh, reports, retention, topic_checks
 from tidewater.plans.customer_views import CustomerViews
 from tidewater.session import lasting_path, work_path
 from tidewater.sources import responses
 from tidewater.streaming import epochs
-from tidewater.sources.tables import API_RESPONSES, BATCH_OFFSETS, COUNTER_COMMITS, DEMOGRAPHIC_STATE, GEOGRAPHY_STATE, TOPIC_MESSAGES, publish_table, read_table, store
+from tidewater.sources.tables import API_RESPONSES, BATCH_OFFSETS, COUNTER_COMMITS, DEMOGRAPHIC_STATE, GEOGRAPHY_STATE, TOPIC_MESSAGES, VIEW_VERSIONS, delete_made_here, publish_table, read_table, store
 
 
 def parsed_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +128,32 @@ def daily_refresh(spark: SparkSession, folder: str, root: str | None = None) ->
     return views.history()
 
 
+def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the stored table of cleaned customers and return it."""
+    return refresh_named(spark, folder, "clean_customers", clean.clean_customers(current_customers(spark, folder)))
+
+
+# --- retention -----------------------------------------------------------------------------
+
+
+def expire_versions(spark: SparkSession, folder: str, now: str = "2026-03-30 00:00:00+00:00", grace: str = "7 days") -> DataFrame:
+    """Stored view versions and batch folders that a retention job can delete."""
+    return retention.expired_versions(read_table(spark, folder, VIEW_VERSIONS), F.lit(now).cast("timestamp"), grace)
+
+
+def erase_inactive(spark: SparkSession, folder: str, since: str = "2026-03-16 00:00:00+00:00") -> DataFrame:
+    """Build the nine stored tables, replace them by ones without the customers not heard of since, and count rows.
+
+    The tables with the erased rows were made by this run and are deleted at its end.
+    """
+    work = work_path(spark, "erase_inactive")
+    before = refresh.refresh_tables(spark, folder, f"{work}/before")
+    after = retention.replace_without_inactive(spark, before, F.lit(since).cast("timestamp"), f"{work}/after")
+    counts = store(retention.row_counts(before, after), f"{work}/rows")
+    delete_made_here(spark, f"{work}/before")
+    return counts
+
+
 # --- topic and offset-log checks -----------------------------------------------------------
 
 

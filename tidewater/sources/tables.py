@@ -11,6 +11,7 @@ BATCH_OFFSETS = "batch_offsets"
 DEMOGRAPHIC_STATE = "demographic_state"
 GEOGRAPHY_STATE = "geography_state"
 COUNTER_COMMITS = "counter_commits"
+VIEW_VERSIONS = "view_versions"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -33,6 +34,12 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def delete_made_here(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made in this run, so that nobody reads its rows any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 # Columns and purpose of the per-user state and counter tables.
 STATE_AND_COUNTER_TABLES = {
     "gold_demographic_state": (
