@@ -32,11 +32,14 @@ def _count():
 
 
 def audit_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row count and latest timestamp of each stored table, sorted by name."""
+    """Row count and latest timestamp of each stored table, sorted by name.
+
+    Parquet footers can give the count but no latest timestamp, so the two are asked for apart.
+    """
     rows = None
     for name, col in FRESHNESS_COLUMN.items():
-        latest = F.max(col) if col else F.lit(None).cast("timestamp")
-        one = tables[name].agg(F.lit(name).alias("table_name"), _count().alias("record_count"), latest.alias("latest_timestamp"))
+        latest = tables[name].agg(F.max(col)).scalar() if col else F.lit(None).cast("timestamp")
+        one = tables[name].agg(_count().alias("record_count")).select(F.lit(name).alias("table_name"), "record_count", latest.alias("latest_timestamp"))
         rows = one if rows is None else rows.unionByName(one)
     status = F.when(F.col("record_count") >= 0, "PASS").otherwise("FAIL")
     return rows.withColumn("status", status).orderBy("table_name")

@@ -15,6 +15,7 @@ from tidewater.operators import incremental as inc
 from tidewater.operators.parse import parse_records
 from tidewater.plans import gold
 from tidewater.plans.topic_checks import TOPIC_COLUMNS
+from tidewater.session import footer_session
 from tidewater.sources.tables import (
     BATCH_OFFSETS,
     DEMOGRAPHIC_STATE,
@@ -58,5 +59,6 @@ def refresh_tables(spark: SparkSession, folder: str, out: str) -> dict[str, Data
 
 
 def read_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
-    """The stored tables below ``out`` as they are."""
+    """The stored tables below ``out`` as they are, for audits: plain counts read file footers alone."""
+    spark = footer_session(spark)
     return {name: spark.read.parquet(f"{out.rstrip('/')}/{name}") for name in TABLE_NAMES}

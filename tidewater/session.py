@@ -34,6 +34,18 @@ def build_session(master: str | None = None, app_name: str = "tidewater", **conf
     return builder.getOrCreate()
 
 
+def footer_session(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark`` that takes counts, and extremes of numbers and dates, from the footers of Parquet files.
+
+    Spark has this only in its newer file reader, which this session alone uses.  Its
+    tables can't be joined with those of another session.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.sources.useV1SourceList", "avro,csv,json,kafka,orc,text")
+    own.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return own
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
