@@ -2,6 +2,7 @@
 
 import os
 import sys
+import time
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 from texts import TEXTS, rows, words
 from tidewater.llm import boilerplate, language, mixing, pieces, quality, token_counts
+from tidewater.llm.chunks import in_sample
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +112,20 @@ def test_page_text(spark):
     assert [tuple(r) for r in df.select(boilerplate.html_lines(F.col("html")), boilerplate.host(F.col("url"))).collect()] == [("A\nB\none two\nthree", "www.example.com"), (None, None)]
 
 
+def test_long_white_space_takes_no_time(spark):
+    page = f"<p>a{' ' * 1_000_000}b</p>{' ' * 1_000_000}<p>c</p>"
+    start = time.monotonic()
+    assert spark.range(1).select(boilerplate.html_lines(F.lit(page))).first()[0] == f"a{' ' * 1_000_000}b\nc"
+    assert time.monotonic() - start < 5
+
+
+def test_samples_of_very_large_tables(spark):
+    """Ten billion rows overflow no number, and the sample keeps its size."""
+    places = spark.range(100_000).select(F.xxhash64("id").alias("place"))
+    assert places.where(in_sample("place", F.lit(10_000_000_000), 10**9)).count() == pytest.approx(10_000, rel=0.1)
+    assert places.where(in_sample("place", 10_000_000_000, 1000)).count() <= 2
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, docs, tmp_path):
     got = mixing.mix(docs, str(tmp_path / "a")).collect()
     again = mixing.mix(docs.repartition(7), str(tmp_path / "b")).collect()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 16 << 20
@@ -21,3 +21,8 @@ def in_chunks(docs: DataFrame, id_column: str, text: str, chunk_bytes: int = CHU
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / chunk_bytes))
     return rows.select(F.pmod(F.xxhash64("id", "text"), F.lit(n)).cast("int").alias("chunk"), "id", "text")
+
+
+def in_sample(place: Column | str, rows: Column | int, sample: int) -> Column:
+    """Whether a row with the hash ``place`` is one of about ``sample`` among so many ``rows``."""
+    return F.pmod(place, F.lit(1 << 32)).cast("double") * rows <= F.lit(float(sample << 32))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+from tidewater.llm.chunks import in_sample
 from tidewater.llm.words import Text, slices
 
 FEATURES = 4096
@@ -110,7 +111,7 @@ def fit(labelled: DataFrame, text: str, language: str, key: str, sample: int = S
     # The sample is cut before any shuffle: only its texts meet in one task per language.
     sizes = rows.groupBy("language").count().collect()
     its_rows = F.coalesce(*[F.when(F.col("language") == name, F.lit(n)) for name, n in sizes], F.lit(0))
-    some = rows.where(F.pmod("place", F.lit(1 << 32)) * its_rows <= F.lit(float(sample << 32)))
+    some = rows.where(in_sample("place", its_rows, sample))
     learned = sorted(some.select("language", "text").groupBy("language").applyInArrow(cluster, "language string, centroid array<double>, farthest double").collect())
     return LanguageModel(idf, [r.language for r in learned], np.array([r.centroid for r in learned], np.float32).reshape(-1, FEATURES), np.array([r.farthest for r in learned]))
 
