@@ -2,7 +2,7 @@
 
     python -m tidewater refresh INPUT_FOLDER OUTPUT_FOLDER
     python -m tidewater audit OUTPUT_FOLDER
-    python -m tidewater stream INPUT_FOLDER STREAM_FOLDER
+    python -m tidewater stream INPUT_FOLDER STREAM_FOLDER [--keep-running]
     python -m tidewater show JOB INPUT_FOLDER [--rows N]
 
 ``JOB`` is the name of a job function in :mod:`tidewater.plans.jobs`,
@@ -12,6 +12,8 @@
 from __future__ import annotations
 
 import argparse
+import signal
+from threading import Event
 
 from tidewater.plans import audit, counters, jobs, refresh
 from tidewater.session import build_session
@@ -47,6 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     t = sub.add_parser("stream", help="read new records into the tables and counters kept below STREAM_FOLDER")
     t.add_argument("input")
     t.add_argument("root")
+    t.add_argument("--keep-running", action="store_true", help="go on with records as they arrive, until interrupted")
     s = sub.add_parser("show", help="run one job and print its first rows")
     s.add_argument("job")
     s.add_argument("input")
@@ -63,7 +66,13 @@ def main(argv: list[str] | None = None) -> None:
             print(fn.__name__)
             fn(tables).show(truncate=False)
     elif args.command == "stream":
-        stream_jobs.live_counters(spark, args.input, args.root).groupBy("counter").sum("customer_count").show()
+        if args.keep_running:
+            stop = Event()
+            for number in (signal.SIGINT, signal.SIGTERM):
+                signal.signal(number, lambda *_: stop.set())
+            stream_jobs.live_application(spark, args.input, args.root).keep_running(stop)
+        else:
+            stream_jobs.live_counters(spark, args.input, args.root).groupBy("counter").sum("customer_count").show()
     else:
         find_job(args.job)(spark, args.input).show(args.rows, truncate=False)
 
