@@ -25,7 +25,7 @@ def html_lines(html: Column) -> Column:
     shown = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style|head)\b.*?</\1\s*>", "")
     broken = F.regexp_replace(shown, rf"(?i)</?(?:{_BLOCK})\b[^>]*>", "\n")
     plain = F.regexp_replace(broken, r"<[^>]*>", "")
-    return F.trim(F.regexp_replace(plain, r"(?<!\s)\s*\n\s*", "\n"), F.lit("\n"))
+    return F.trim(F.regexp_replace(plain, r"(?:\n|\s(?<!\s\s)\s*\n)\s*", "\n"), F.lit("\n"))
 
 
 def host(url: Column) -> Column:
