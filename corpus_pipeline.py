@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import boilerplate, mixing, pieces, quality, simhash
+from tidewater.llm.columns import free_name, own_columns
 from tidewater.session import work_path
 from tidewater.sources.tables import read_table, store
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    judged = quality.ledger(docs, column="_ledger")
-    return judged.where(quality.passes("v1", F.col("_ledger.failed"))).select(docs.columns)
+    ledger = free_name(docs, "_ledger")
+    judged = quality.ledger(docs, column=ledger)
+    return judged.where(quality.passes("v1", F.col(f"{ledger}.failed"))).select(own_columns(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.columns import free_name
 from tidewater.sources.tables import store
 
 RATIO = 0.08
@@ -51,10 +52,11 @@ def drop_site_lines(pages: DataFrame, work: str, site: str, text: str = "text",
     totals = pages.groupBy(F.col(site).alias("its_site")).agg(F.count(F.lit(1)).alias("total"))
     common = with_line.join(totals, F.col("site").eqNullSafe(F.col("its_site"))).where(F.col("n") > ratio * F.col("total"))
     common = common.where((F.col("n") >= sure_pages) | (F.col("differ") & ((F.col("n") > 2) | (2 * F.col("n") >= F.col("total")))))
-    listed = store(common.groupBy("site").agg(F.collect_list("line").alias("lines")).select(F.struct("site", "lines").alias("_boilerplate")), f"{work}/boilerplate")
+    name = free_name(pages, "_boilerplate")
+    listed = store(common.groupBy("site").agg(F.collect_list("line").alias("lines")).select(F.struct("site", "lines").alias(name)), f"{work}/boilerplate")
 
-    joined = pages.join(listed, pages[site].eqNullSafe(listed["_boilerplate.site"]), "left")
-    common_lines = F.col("_boilerplate.lines")
+    joined = pages.join(listed, pages[site].eqNullSafe(listed[f"{name}.site"]), "left")
+    common_lines = F.col(f"{name}.lines")
     kept = F.filter(lines, lambda x: ~(F.array_contains(common_lines, F.xxhash64(x)) & x.rlike(_WORD)))
     cleaned = F.when(common_lines.isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     count = F.when(common_lines.isNull(), 0).otherwise(F.coalesce(F.size(lines) - F.size(kept), F.lit(0)))

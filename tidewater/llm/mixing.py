@@ -9,11 +9,10 @@ is used up.  A source whose passes are over leaves its share to the others.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.columns import free_name, own_columns
 from tidewater.llm.words import WORD_PATTERN
 from tidewater.operators.scan import prefix_scan
 from tidewater.sources.tables import store
@@ -21,6 +20,7 @@ from tidewater.sources.tables import store
 WEIGHTS = (5.0, 2.0, 1.0)
 BUDGET = 1.5
 PASSES = 2
+PART_ROWS = 1_000_000
 
 
 def _targets(sizes: DataFrame, weights: tuple[float, ...], budget: float, passes: int) -> DataFrame:
@@ -38,16 +38,8 @@ def _targets(sizes: DataFrame, weights: tuple[float, ...], budget: float, passes
     return level.select("source", "source_size", "rows", "weight", F.when(F.col("full"), most).otherwise(final * F.col("weight")).cast("double").alias("target"))
 
 
-def mix(docs: DataFrame, work: str, id_column: str = "doc_id", source: str = "source", text: str = "text", weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET, passes: int = PASSES) -> DataFrame:
-    """``id, source, size, source_size, target, copies`` for every distinct id, source and size.
-
-    ``size`` is the number of words of the text (NULL: 0) and ``copies`` how often the
-    mix takes the document, from 0 to ``passes``.  Sources sorted by code point, NULL
-    last, get ``weights`` in turn.  The mix holds ``budget`` times all words.  Rows that
-    agree in id, source and size are taken together.  The same rows always give the
-    same mix, in any order and partitioning.  ``work`` is a new folder.
-    """
-    units = docs.select(F.col(id_column).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+def _served(units: DataFrame, work: str, weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET, passes: int = PASSES) -> DataFrame:
+    """``copies`` and the source's figures for every distinct ``id, source, size`` of the documents."""
     sizes = store(units.groupBy("id", "source", "size").agg(F.sum("size").alias("words")), f"{work}/sizes")
     targets = store(_targets(sizes, weights, budget, passes), f"{work}/targets")
     names = targets.select(F.struct(*targets.columns).alias("s"))
@@ -61,7 +53,7 @@ def mix(docs: DataFrame, work: str, id_column: str = "doc_id", source: str = "so
 
     total, rows = queued.agg(F.sum("words"), F.count(F.lit(1))).first()
     ordered = queued.select("words", F.explode("finish").alias("finish")).groupBy("finish").agg(F.sum("words").alias("words"))
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.isqrt(rows))
+    parts = max(int(units.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // PART_ROWS)
     ranged = store(ordered.repartitionByRange(parts, "finish").withColumn("part", F.spark_partition_id()), f"{work}/ordered")
     served = prefix_scan(ranged.withColumn("all", F.lit(0)), ["all"], [F.col("finish")], F.col("part"), {"before": ("sum", F.col("words"))})
     last = served.where(F.col("before") < budget * (total or 0)).agg(F.max("finish")).first()[0]
@@ -69,13 +61,33 @@ def mix(docs: DataFrame, work: str, id_column: str = "doc_id", source: str = "so
     return queued.select("id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
+def _units(docs: DataFrame, id_column: str, source: str, text: str) -> DataFrame:
+    return docs.select(F.col(id_column).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+
+
+def mix(docs: DataFrame, work: str, id_column: str = "doc_id", source: str = "source", text: str = "text", **options) -> DataFrame:
+    """``id, source, size, source_size, target, copies`` for every row of ``docs``.
+
+    ``size`` is the number of words of the text (NULL: 0) and ``copies`` how often the
+    mix takes the document, from 0 to ``passes``.  Sources sorted by code point, NULL
+    last, get ``weights`` in turn.  The mix holds ``budget`` times all words.  Rows that
+    agree in id, source and size are taken equally often.  The same rows always give the
+    same mix, in any order and partitioning.  ``work`` is a new folder.
+    """
+    units = store(_units(docs, id_column, source, text), f"{work}/units")
+    served = _served(units, work, **options).select(F.struct("*").alias("s"))
+    same = F.col("id").eqNullSafe(F.col("s.id")) & F.col("source").eqNullSafe(F.col("s.source")) & (F.col("size") == F.col("s.size"))
+    return units.join(served, same).select("id", "source", "size", "s.source_size", "s.target", "s.copies")
+
+
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
 def mixed_documents(docs: DataFrame, work: str, id_column: str = "doc_id", source: str = "source", text: str = "text", **options) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken, with its columns unchanged."""
-    taken = mix(docs, work, id_column, source, text, **options).where("copies > 0").select(F.struct("id", "source", "size", "copies").alias("_taken"))
-    same = F.col(f"`{id_column}`").eqNullSafe(F.col("_taken.id")) & F.col(f"`{source}`").eqNullSafe(F.col("_taken.source")) & (word_count(F.col(f"`{text}`")) == F.col("_taken.size"))
-    repeated = docs.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_taken.copies"))))
-    return repeated.select(*[docs[f"`{c}`"] for c in docs.columns])
+    name, copy = free_name(docs, "_taken"), free_name(docs, "_copy")
+    taken = _served(_units(docs, id_column, source, text), work, **options).where("copies > 0").select(F.struct("id", "source", "size", "copies").alias(name))
+    same = F.col(f"`{id_column}`").eqNullSafe(F.col(f"{name}.id")) & F.col(f"`{source}`").eqNullSafe(F.col(f"{name}.source")) & (word_count(F.col(f"`{text}`")) == F.col(f"{name}.size"))
+    repeated = docs.join(taken, same).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(f"{name}.copies"))))
+    return repeated.select(own_columns(docs))

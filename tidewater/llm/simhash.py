@@ -19,10 +19,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from tidewater.llm.columns import free_name, own_columns
 from tidewater.llm.linking import links, merge, whole_keys
 from tidewater.llm.words import slices
 from tidewater.operators.components import connected_components
@@ -169,11 +170,14 @@ def near_duplicates(docs: DataFrame, work: str, id_column: str = "doc_id", text:
 def first_of_groups(docs: DataFrame, work: str, id_column: str = "doc_id", text: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:
     """The rows and columns of ``docs``, but only one row for each group of near-duplicates.
 
-    The least id of a group stays.  A row without an id stays only if its group has no
-    id at all.  Of several rows with one id, the first by text stays.
+    The row with the least id of a group stays, whatever its other columns are called.
+    Rows that share an id but not their text are told apart.  A row without an id stays
+    only if its group has no id at all.
     """
-    stand_in = F.xxhash64(F.col(text)).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)  # above any ordinary id
-    keyed = docs.withColumn("_key", F.coalesce(F.col(id_column).cast("long"), stand_in))
-    first = near_duplicates(keyed, work, "_key", text, shingle, distance).where("id = component_id").select("id").distinct()
-    place = F.row_number().over(Window.partitionBy("_key").orderBy(text))
-    return keyed.join(first, F.col("_key") == F.col("id"), "left_semi").withColumn("_place", place).where("_place = 1").select(docs.columns)
+    key = free_name(docs, "_key")
+    keyed = docs.withColumn(key, F.struct(F.col(id_column).cast("long").alias("id"), F.xxhash64(text).alias("text")))
+    prints = keyed.select(F.struct(F.col(f"{key}.id").isNull().alias("unnamed"), F.col(key).alias("key")).alias("first"), fingerprint(F.col(text), shingle).alias("fp"))
+    distinct = store(prints.groupBy("fp").agg(F.min("first").alias("first")), f"{work}/distinct")
+    groups = connected_components(linked_prints(distinct.select(F.col("fp").alias("id"), "fp"), distance), f"{work}/groups")
+    grouped = distinct.join(groups, F.col("fp") == F.col("node"), "left").groupBy(F.coalesce("component", "fp")).agg(F.min("first").alias("first"))
+    return keyed.join(grouped.select(F.col("first.key").alias(key)), key, "left_semi").dropDuplicates([key]).select(own_columns(docs))
