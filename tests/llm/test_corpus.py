@@ -155,6 +155,51 @@ def test_words_of_one_class_keep_their_own_factors(spark, tmp_path):
     assert a.score == pytest.approx(b.score, abs=0.02)
 
 
+def test_every_training_text_shapes_the_states(spark, tmp_path):
+    """Scores depend on the training texts alone, not on which ids they have."""
+    rng = random.Random(7)
+    topics = [[f"{t}{i}" for i in range(30)] for t in "abcd"]
+    made = [" ".join(rng.choices(topics[i % 4], k=12) + rng.choices(topics[i * i % 3], k=12)) for i in range(4000)]
+    asked = spark.createDataFrame(list(enumerate(made[:50])), "doc_id long, text string")
+    found = []
+    for first in (0, 10**6):
+        training = spark.createDataFrame([(first + i, text) for i, text in enumerate(made)], "doc_id long, text string")
+        found.append([r.score for r in hidden_states.scored(asked, training, str(tmp_path / str(first)), states=3).orderBy("id").collect()])
+    assert found[0] == pytest.approx(found[1], abs=1e-6)
+
+
+def test_training_goes_on_until_the_likelihood_settles():
+    """Each round gains likelihood, and the one it reports is that of the scores."""
+    rng = np.random.default_rng(4)
+    size, n = 60, 2000
+    text = np.repeat(np.arange(n), size)
+    seq = hidden_states.sequences(rng.integers(0, 50, n * size) + 50 * (text % 2), text, n)
+    share = (np.bincount(seq.symbol, minlength=hidden_states.END + 1) + 1e-9) / len(seq.symbol)
+    model = hidden_states.HiddenStates(np.full(2, 0.5), np.array([[0.9, 0.1], [0.1, 0.9]]), np.exp(0.3 * rng.standard_normal((hidden_states.END + 2, 2))))
+    reached = []
+    while not hidden_states.settled(reached):
+        counts = hidden_states.expected_counts(seq, model)
+        assert counts[-1, 0] == pytest.approx(hidden_states.log_factor(seq, model).sum())
+        assert counts[: hidden_states.END + 1].sum() == pytest.approx(len(seq.symbol))
+        reached.append(counts[-1, 0] / len(seq.symbol))
+        model = hidden_states.updated(counts, share)
+    assert len(reached) > 3 and reached[-1] > 0.2
+    assert not hidden_states.settled([0.0, 0.0001, 0.0004]) and hidden_states.settled([0.0, 0.3, 0.3001]) and hidden_states.settled([0.3, 0.2, 0.1999])
+
+
+def test_long_texts_score_alike_however_they_are_cut(monkeypatch):
+    rng = np.random.default_rng(11)
+    model = hidden_states.HiddenStates(np.full(3, 1 / 3), rng.dirichlet(np.ones(3), 3), rng.random((hidden_states.NEW_WORD + 1, 3)) + 0.1)
+    sizes = [700, 0, 5000, 99, 100, 1023, 1024]
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    seq = hidden_states.sequences(rng.integers(0, hidden_states.END, len(text)), text, len(sizes))
+    found = []
+    for lead in (0, 100, hidden_states.LEAD, 10_000):
+        monkeypatch.setattr(hidden_states, "LEAD", lead)
+        found.append(hidden_states.log_factor(seq, model))
+    assert all(f == pytest.approx(found[-1]) for f in found)
+
+
 def test_forward_recursion_sums_over_all_paths():
     """Segment matrices give the same likelihood as the plain recursion, for texts longer than a segment as well."""
     rng = np.random.default_rng(8)

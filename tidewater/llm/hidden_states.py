@@ -6,10 +6,11 @@ Every word has factors of its own, in a table that grows with the vocabulary lik
 word counts.  Classes of words, formed by hash, only serve to find the states: the
 last pass of Baum-Welch counts how often each state uses each single word.
 
-Baum-Welch runs over all training texts.  Every partition adds up its expected
-counts, and only their sums leave the tasks.  The forward recursion is exact: long
-texts are cut into segments, each segment becomes one scaled matrix, and a text's
-matrices are applied in order.
+Every round of Baum-Welch covers all training texts, and rounds go on until their
+likelihood settles.  Every partition adds up its expected counts, and only their sums
+leave the tasks.  The forward recursion is exact.  It reads the beginnings of many texts
+side by side; what a long text has beyond that is cut into segments, each segment becomes
+one scaled matrix, and a text's matrices are applied in order.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.chunks import in_chunks, in_sample
+from tidewater.llm.chunks import in_chunks
 from tidewater.llm.words import hashes, slices, words
 from tidewater.sources.tables import store
 
@@ -31,9 +32,10 @@ CLASS_BITS = 14
 END = 1 << CLASS_BITS
 NEW_WORD = END + 1
 SEGMENT = 128
-SAMPLE = 1000
-SAMPLE_ROUNDS = 15
-ROUNDS = 2
+LEAD = 1024
+#: Least gain of a round, in log10 likelihood per token, that calls for another one.
+LEAST_GAIN = 0.001
+TASKS_PER_CORE = 2
 
 
 class HiddenStates(NamedTuple):
@@ -74,45 +76,52 @@ def _segments(seq: Sequences) -> tuple[np.ndarray, np.ndarray]:
 def expected_counts(seq: Sequences, model: HiddenStates) -> np.ndarray:
     """One Baum-Welch step: expected uses of each symbol by state, then transitions, then starts.
 
+    The last row begins with the log10 likelihood of all texts over their base probability.
     Segments count as sequences of their own, which bounds the number of steps.
     """
     k, end = len(model.start), len(model.factor) - 2
     first, length = _segments(seq)
     order = np.argsort(-length, kind="stable")
     first, length = first[order], length[order]
-    active = [int(np.searchsorted(-length, -t, "left")) for t in range(SEGMENT + 1)]
-    alphas, likely, scales, symbols = [], [], [], []
-    alpha = np.broadcast_to(model.start, (len(first), k))
-    for t in range(SEGMENT):
-        if not (a := active[t]):
-            break
-        symbols.append(seq.symbol[first[:a] + t])
-        likely.append(model.factor[symbols[-1]])
-        alpha = (alpha[:a] @ model.move) * likely[-1]
-        scales.append(alpha.sum(axis=1, keepdims=True))
-        alpha = alpha / scales[-1]
-        alphas.append(alpha)
-    out = np.zeros((end + 1 + k + 1, k))
-    beta = np.ones((0, k))
-    weights = []
-    for t in range(len(alphas) - 1, -1, -1):
-        beta = np.concatenate([beta, np.ones((len(alphas[t]) - len(beta), k))])
-        weights.append(alphas[t] * beta)
-        ahead = likely[t] * beta / scales[t]
-        before = alphas[t - 1][: len(ahead)] if t else np.broadcast_to(model.start, ahead.shape)
-        out[end + 1 : end + 1 + k] += model.move * (before.T @ ahead)
-        beta = ahead @ model.move.T
-    out[-1] = (model.start * beta).sum(axis=0)
-    symbol, weight = np.concatenate(symbols[::-1]), np.concatenate(weights)
+    active = np.searchsorted(-length, -np.arange(length.max(initial=0)), "left")
+    begin = np.append(0, np.cumsum(active))
+    step = [slice(*ends) for ends in zip(begin, begin[1:])]
+    symbol = np.concatenate([np.zeros(0, np.int64), *[seq.symbol[first[:a] + t] for t, a in enumerate(active)]])
+    likely = model.factor.take(symbol, axis=0)
+    alpha = np.empty_like(likely)
+    back = model.move.T.copy()
+    starts = before = np.broadcast_to(model.start, (len(first), k))
+    out = np.zeros((end + 1 + k + 2, k))
+    for t, a in enumerate(active):
+        before = np.matmul(before[:a], model.move, out=alpha[step[t]])
+        before *= likely[step[t]]
+        # Segments are scaled to a sum of one every few steps, and where they end.
+        going_on = 0 if t % 8 == 7 or t + 1 == len(active) else active[t + 1]
+        if going_on < a:
+            scale = before[going_on:].sum(axis=1, keepdims=True)
+            before[going_on:] /= scale
+            likely[step[t]][going_on:] /= scale
+            out[-1, 0] += np.log10(scale).sum()
+    beta, moved = np.ones((0, k)), np.zeros((k, k))
+    for t in range(len(active) - 1, -1, -1):
+        if len(beta) < active[t]:
+            beta = np.concatenate([beta, np.ones((active[t] - len(beta), k))])
+        ahead = likely[step[t]] * beta
+        before = alpha[step[t - 1]][: active[t]] if t else starts
+        moved += before.T @ ahead
+        alpha[step[t]] *= beta
+        beta = ahead @ back
+    out[end + 1 : -2] = model.move * moved
+    out[-2] = (model.start * beta).sum(axis=0)
     for s in range(k):
-        out[: end + 1, s] = np.bincount(symbol, weight[:, s], end + 1)
+        out[: end + 1, s] = np.bincount(symbol, alpha[:, s], end + 1)
     return out
 
 
 def updated(counts: np.ndarray, share: np.ndarray) -> HiddenStates:
     """The model that expected counts give; ``share`` is the base probability of each class."""
     k = counts.shape[1]
-    uses, moves, starts = counts[: END + 1], counts[END + 1 : -1] + 1.0, counts[-1] + 1.0
+    uses, moves, starts = counts[: END + 1], counts[END + 1 : -2] + 1.0, counts[-2] + 1.0
     smooth = uses + END * share[:, None]
     smooth *= share.sum() / smooth.sum(axis=0)
     factor = np.ones((END + 2, k))
@@ -120,9 +129,30 @@ def updated(counts: np.ndarray, share: np.ndarray) -> HiddenStates:
     return HiddenStates(starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), factor)
 
 
+def _after_lead(seq: Sequences, model: HiddenStates) -> tuple[np.ndarray, np.ndarray]:
+    """State of each text after its first ``LEAD`` symbols, and their log10 factor."""
+    begin = np.searchsorted(seq.text, np.arange(seq.n_texts + 1))
+    order = np.argsort(-np.diff(begin), kind="stable")
+    begin, length = begin[order], np.diff(begin)[order]
+    state, total = np.tile(model.start, (seq.n_texts, 1)), np.zeros(seq.n_texts)
+    steps = min(LEAD, int(length.max(initial=0)))
+    for t, a in enumerate(np.searchsorted(-length, -np.arange(steps), "left")):
+        state[:a] = (state[:a] @ model.move) * model.factor.take(seq.symbol[begin[:a] + t], axis=0)
+        if t % 8 == 7 or t == steps - 1:
+            top = state.sum(axis=1)
+            state /= top[:, None]
+            total += np.log10(top)
+    place = np.argsort(order)
+    return state[place], total[place]
+
+
 def log_factor(seq: Sequences, model: HiddenStates) -> np.ndarray:
     """For each text, log10 of its likelihood over its base probability, summed over all state paths."""
     k = len(model.start)
+    state, total = _after_lead(seq, model)
+    begin = np.searchsorted(seq.text, np.arange(seq.n_texts))
+    rest = np.arange(len(seq.symbol)) - begin[seq.text] >= LEAD
+    seq = Sequences(seq.symbol[rest], seq.text[rest], seq.n_texts)
     first, length = _segments(seq)
     order = np.argsort(-length, kind="stable")
     matrix = np.broadcast_to(np.eye(k), (len(first), k, k)).copy()
@@ -137,7 +167,6 @@ def log_factor(seq: Sequences, model: HiddenStates) -> np.ndarray:
     place = np.empty(len(first), np.int64)
     place[order] = np.arange(len(first))
     begin = np.searchsorted(seq.text[first], np.arange(seq.n_texts + 1))
-    state, total = np.tile(model.start, (seq.n_texts, 1)), np.zeros(seq.n_texts)
     for j in range(int(np.diff(begin).max(initial=0))):
         own = np.flatnonzero(np.diff(begin) > j)
         at = place[begin[own] + j]
@@ -166,42 +195,41 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 def _table(rows: DataFrame, states: int) -> np.ndarray:
     """Sum of the expected counts of all partitions; its size is fixed."""
-    out = np.zeros((END + 1 + states + 1, states))
+    out = np.zeros((END + 1 + states + 2, states))
     for row, *values in rows.groupBy("row").agg(*[F.sum(f"s{i}") for i in range(states)]).collect():
         out[row] = values
     return out
 
 
-def _fit(texts: DataFrame, share: np.ndarray, states: int, rounds: int, sample: int) -> HiddenStates:
-    """States and factors per class."""
-    schema = "row int, " + ", ".join(f"s{i} double" for i in range(states))
-
-    def as_table(counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts), dtype=np.int32)), *map(pa.array, counts.T.copy())], ["row", *[f"s{i}" for i in range(states)]])
+def settled(likelihoods: list[float]) -> bool:
+    """Whether the last round gained little.  Gains that still grow mean that the states have only begun to differ."""
+    gains = np.diff(likelihoods[-3:])
+    return len(gains) == 2 and gains[1] < LEAST_GAIN and gains[1] <= max(0, gains[0])
 
-    def first_states(table: pa.Table) -> pa.Table:
-        rng = np.random.default_rng(3)
-        move = np.full((states, states), 0.05 / max(1, states - 1))
-        np.fill_diagonal(move, 0.95)
-        model = HiddenStates(np.full(states, 1 / states), move, np.exp(0.3 * rng.standard_normal((END + 2, states))))
-        for _ in range(SAMPLE_ROUNDS):
-            counts = sum(expected_counts(seq, model) for seq in _sequences_of(table["text"]))
-            model = updated(counts, share)
-        return pa.Table.from_batches([as_table(counts)])
 
-    n = texts.count()
-    some = texts.where(in_sample("place", n, sample))
-    model = updated(_table(some.groupBy(F.lit(0).alias("all")).applyInArrow(first_states, schema), states), share)
-    for _ in range(rounds):
+def _fit(texts: DataFrame, share: np.ndarray, states: int, rounds: int | None) -> HiddenStates:
+    """States and factors per class, after ``rounds`` over all texts or as many as it takes."""
+    names = [f"s{i}" for i in range(states)]
+    schema = "row int, " + ", ".join(f"{s} double" for s in names)
+    # Each task sends a whole table, so their number follows the cluster and not the texts.
+    texts = texts.coalesce(TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
+    rng = np.random.default_rng(3)
+    move = np.full((states, states), 0.05 / max(1, states - 1))
+    np.fill_diagonal(move, 0.95)
+    model = HiddenStates(np.full(states, 1 / states), move, np.exp(0.3 * rng.standard_normal((END + 2, states))))
+    likelihoods: list[float] = []
+    while len(likelihoods) < rounds if rounds is not None else not settled(likelihoods):
 
         def step(batches: Iterator[pa.RecordBatch], model: HiddenStates = model) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros((END + 1 + states + 1, states))
+            counts = np.zeros((END + 1 + states + 2, states))
             for batch in batches:
                 for seq in _sequences_of(batch["text"]):
                     counts += expected_counts(seq, model)
-            yield as_table(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts), dtype=np.int32)), *map(pa.array, counts.T.copy())], ["row", *names])
 
-        model = updated(_table(texts.select("text").mapInArrow(step, schema), states), share)
+        counts = _table(texts.mapInArrow(step, schema), states)
+        likelihoods.append(counts[-1, 0] / counts[: END + 1].sum())
+        model = updated(counts, share)
     return model
 
 
@@ -222,11 +250,11 @@ def _word_uses(texts: DataFrame, model: HiddenStates, work: str) -> tuple[DataFr
                 own, symbol = np.unique(hashes(part, found, lower=True), return_inverse=True)
                 local = model._replace(factor=np.concatenate([model.factor[word_class(own)], model.factor[END:]]))
                 counts = expected_counts(sequences(symbol, found.text, len(part.offsets) - 1, len(own)), local)
-                rest += counts[len(own) :]
+                rest += counts[len(own) : -1]
                 yield as_rows(np.zeros(len(own)), own.view(np.int64), counts[: len(own)])
         yield as_rows(np.arange(1, k + 3), np.zeros(k + 2), rest)
 
-    found = texts.select("text").mapInArrow(step, "row int, word long, " + ", ".join(f"{s} double" for s in names))
+    found = texts.mapInArrow(step, "row int, word long, " + ", ".join(f"{s} double" for s in names))
     uses = found.groupBy("row", "word").agg(*[F.sum(s).alias(s) for s in names])
     n = F.round(sum(F.col(s) for s in names)).cast("long").alias("n")
     uses = store(uses.select("row", "word", n, *names), f"{work}/uses")
@@ -244,19 +272,19 @@ def word_factor(uses: np.ndarray, n: np.ndarray | float, mass: np.ndarray) -> np
     return (uses + mass) / (mass * (n + 1))
 
 
-def scored(docs: DataFrame, training: DataFrame, work: str, id_column: str = "doc_id", text: str = "text", states: int = STATES, rounds: int = ROUNDS, sample: int = SAMPLE) -> DataFrame:
+def scored(docs: DataFrame, training: DataFrame, work: str, id_column: str = "doc_id", text: str = "text", states: int = STATES, rounds: int | None = None) -> DataFrame:
     """``id, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
     Tokens are the words of the text with A-Z in lower case, and one end.  Both scores
     are log10 probabilities of the whole text: ``base_score`` by add-one word counts of
     ``training``, ``score`` by the hidden Markov model on top.  NULL texts are empty.
-    Counts and Baum-Welch cover all of ``training``, and each word has its own factors; about ``sample`` texts of it only
-    choose where Baum-Welch starts.  Words are told apart by 64-bit hashes.  Without
+    Counts and every round of Baum-Welch cover all of ``training``, and each word has its own factors.  Rounds end when the
+    likelihood settles, or after ``rounds``.  Words are told apart by 64-bit hashes.  Without
     training texts both scores are zero.  ``work`` is a new folder.
     """
-    texts = training.select(F.col(text).alias("text"), F.xxhash64(id_column).alias("place"))
+    texts = training.select(F.col(text).alias("text"))
     n_texts = texts.count()
-    counts = store(_word_counts(texts.select("text")), f"{work}/words")
+    counts = store(_word_counts(texts), f"{work}/words")
     classes = counts.groupBy(F.shiftrightunsigned("word", 64 - CLASS_BITS).alias("class")).agg(F.sum("n"), F.count(F.lit(1))).collect()
     n_tokens = sum(n for _, n, _ in classes) + n_texts
     places = float(n_tokens + sum(v for _, _, v in classes) + (n_texts > 0) + 1)
@@ -265,7 +293,7 @@ def scored(docs: DataFrame, training: DataFrame, work: str, id_column: str = "do
         share[c] = (n + v) / places
     share[END] = (n_texts + 1) / places
     if n_texts:
-        uses, model, mass = _word_uses(texts, _fit(texts, share, states, rounds - 1, sample), work)
+        uses, model, mass = _word_uses(texts, _fit(texts, share, states, None if rounds is None else rounds - 1), work)
     else:
         uses, model, mass = counts.withColumn("s0", F.col("n").cast("float")), HiddenStates(np.ones(1), np.ones((1, 1)), np.ones((2, 1))), np.ones(1)
     by_state = [c for c in uses.columns if c not in ("word", "n")]
